@@ -67,40 +67,41 @@ def _merge_adjacent(runs: DataFrame, window: Window) -> DataFrame:
     return island
 
 
+# Per /16 bucket, with ``ps`` the bucket's range pieces: the sorted distinct
+# piece borders cut the bucket into elementary segments, and each segment
+# takes the widest covering piece (ties to the lowest region name).
+_SEGMENT_BORDERS = "array_sort(array_distinct(concat(transform(ps, p -> p.piece_lo), transform(ps, p -> p.piece_hi + 1))))"
+_SEGMENT_WINNERS = """
+transform(sequence(1, size(borders) - 1), i -> named_struct(
+  'lo', borders[i - 1],
+  'hi', borders[i] - 1,
+  'region', array_min(transform(
+              filter(ps, p -> p.piece_lo <= borders[i - 1] AND p.piece_hi >= borders[i] - 1),
+              p -> named_struct('neg_width', -p.width, 'region', p.region))).region))
+"""
+
+
 def build_ip_dim(ip_ranges: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Disjoint intervals ``lo, hi, region``; runs of one region never touch or overlap.
 
-    1. Usable ranges are cut at /16 bucket borders.
-    2. Within each bucket the distinct piece borders make elementary segments.
-    3. Each segment takes the widest covering range (ties to the lowest name),
-       found by an equi-join on the bucket with a containment residual.
-    4. Touching segments of one region are merged inside each bucket, then the
-       few pieces touching a bucket border (at most two per bucket, so at most
-       131,072 rows whatever the input size) are merged across buckets.
+    1. Usable ranges are cut at /16 bucket borders and grouped by bucket (the
+       only shuffle of the data; a bucket spans 65,536 addresses, so its list
+       of borders is bounded whatever the input size).
+    2. Inside each bucket the distinct piece borders make elementary
+       segments, and each segment takes the widest covering range (ties to
+       the lowest name).
+    3. Touching segments of one region are merged inside each bucket; the
+       window reuses the bucket partitioning, so it adds no shuffle.
+    4. The few runs touching a bucket border (at most two per bucket, so at
+       most 131,072 rows) are merged across buckets.
     """
     ranges = usable_ranges(ip_ranges, region_codes).withColumn("width", F.col("hi") - F.col("lo"))
     pieces = _split_by_bucket(ranges, "width", "region")
-
-    points = pieces.select("b", F.col("piece_lo").alias("p")).unionByName(
-        pieces.select("b", (F.col("piece_hi") + 1).alias("p"))
-    ).distinct()
-    by_point = Window.partitionBy("b").orderBy("p")
-    segments = points.select(
-        "b",
-        F.col("p").alias("seg_lo"),
-        (F.lead("p").over(by_point) - 1).alias("seg_hi"),
-    ).where(F.col("seg_hi").isNotNull())
-
-    covering = segments.join(
-        pieces,
-        (segments["b"] == pieces["b"])
-        & (pieces["piece_lo"] <= segments["seg_lo"])
-        & (pieces["piece_hi"] >= segments["seg_hi"]),
-        "inner",
-    ).select(segments["b"], "seg_lo", "seg_hi", (-F.col("width")).alias("neg_width"), "region")
-    winners = covering.groupBy("b", "seg_lo", "seg_hi").agg(
-        F.min(F.struct("neg_width", "region"))["region"].alias("region")
-    ).select("b", F.col("seg_lo").alias("lo"), F.col("seg_hi").alias("hi"), "region")
+    per_bucket = pieces.groupBy("b").agg(F.collect_list(F.struct("piece_lo", "piece_hi", "width", "region")).alias("ps"))
+    segments = per_bucket.select("b", "ps", F.expr(_SEGMENT_BORDERS).alias("borders")).select(
+        "b", F.explode(F.expr(_SEGMENT_WINNERS)).alias("s")
+    )
+    winners = segments.where(F.col("s.region").isNotNull()).select("b", "s.lo", "s.hi", "s.region")
 
     in_bucket = _merge_adjacent(winners, Window.partitionBy("b").orderBy("lo"))
     local_runs = in_bucket.groupBy("b", "_run").agg(

@@ -14,7 +14,6 @@ from clickpulse.functions.referer import classify_referer
 from clickpulse.operators import access_log, geo, rankings
 from clickpulse.session import new_run_dir
 from clickpulse.sources.readers import read_page_views, read_table
-from clickpulse.sources.sinks import write_page_views
 
 
 def ip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,18 +63,42 @@ def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located.select("line_id", "received_at", *access_log.PAGE_VIEW_COLUMNS)
 
 
+def cleaning_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct kept or rejected line, parsed once: page-view fields, ``line``, ``reason`` and ``kind``.
+
+    ``kind`` is ``page_view`` or ``rejected``; the raw ``line`` is kept only for
+    rejected lines, so the de-duplication shuffle stays narrow for the rest.
+    """
+    parsed = parsed_lines(spark, tables_dir)
+    usable = parsed.where(F.col("reason").isNull() | F.col("reason").isin(*access_log.REJECT_REASONS))
+    is_view = F.col("reason").isNull()
+    narrow = usable.select(
+        "line_id",
+        *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"],
+        F.when(~is_view, F.col("line")).alias("line"),
+        "reason",
+        F.when(is_view, F.lit("page_view")).otherwise(F.lit("rejected")).alias("kind"),
+    )
+    located = geo.geolocate(access_log.dedupe_lines(narrow), ip_dimension(spark, tables_dir), "ip", "region")
+    return located.withColumn("region", F.when(F.col("kind") == "page_view", F.col("region")))
+
+
 def run_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write clean page views (Parquet by ``day``) and rejected lines below ``out_dir``.
+    """Write clean page views and rejected lines below ``out_dir`` in one pass over the raw lines.
 
-    Returns the two locations.  Written tables also cut the lineage for the
-    reports that read them back.
+    One write partitioned by ``kind`` and ``day``: ``kind=page_view`` is the
+    day-partitioned page-view table, ``kind=rejected`` the rejected lines.
+    Rows are rebalanced by (kind, day) first, so each task writes few, evenly
+    sized files.  Returns the two locations.
     """
-    views_path = f"{out_dir}/page_views"
-    rejects_path = f"{out_dir}/rejected_lines"
-    views = clean_page_views(spark, tables_dir).select(*access_log.PAGE_VIEW_COLUMNS)
-    write_page_views(views, views_path)
-    rejected_log_lines(spark, tables_dir).write.mode("errorifexists").parquet(rejects_path)
-    return {"page_views": views_path, "rejected_lines": rejects_path}
+    outcomes = cleaning_outcomes(spark, tables_dir)
+    (
+        outcomes.hint("rebalance", F.col("kind"), F.col("day"))
+        .write.mode("errorifexists")
+        .partitionBy("kind", "day")
+        .parquet(f"{out_dir}/lines")
+    )
+    return {"page_views": f"{out_dir}/lines/kind=page_view", "rejected_lines": f"{out_dir}/lines/kind=rejected"}
 
 
 def clean_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -70,8 +70,10 @@ def test_rejected_and_clean_lines_match_rowwise(spark, tables, expected_dim, tmp
     assert rows_of(tuple(r) for r in got_views.collect()) == rows_of(expected_views)
     # Every distinct line is a page view, dropped or rejected.
     assert len(expected_views) + dropped + len(expected_rejects) == len(lines)
-    # Written as day partitions.
-    assert any(p.name.startswith("day=") for p in (tmp_path / "out" / "page_views").iterdir())
+    # Written as day partitions, next to the rejected lines of the same pass.
+    assert any(p.name.startswith("day=") for p in (tmp_path / "out" / "lines" / "kind=page_view").iterdir())
+    written_rejects = spark.read.parquet(str(tmp_path / "out" / "lines" / "kind=rejected")).select("line_id", "line", "reason")
+    assert sorted(tuple(r) for r in written_rejects.collect()) == sorted(expected_rejects)
 
 
 def test_raw_log_top_videos_by_region_over_clean_rows(spark, small_dir, tmp_path):
