@@ -60,6 +60,20 @@ def clean_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable lines reported by the continuous cleaning, one per distinct line id."""
+    run_dir = new_run_dir(spark, "clean_log_stream")
+    run = log_stream.start_cleaning(
+        _lines(spark, tables_dir),
+        ip_dimension(spark, tables_dir),
+        run_dir,
+        f"{run_dir}/checkpoints",
+        trigger={"availableNow": True},
+    )
+    run.await_done()
+    return spark.read.schema("line_id bigint, line string, reason string").parquet(run.rejected_path)
+
+
 def log_stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_stream.counter_table(run_log_counters(spark, tables_dir))
 

@@ -133,3 +133,8 @@ SELECT 'buy' AS behavior, window_end, count(*) AS purchases FROM buys
 WHERE watermark IS NULL OR watermark < window_end
 GROUP BY window_end
 """
+
+MALFORMED_MSGS_SQL = f"""
+WITH parsed AS ({PARSE_BEHAVIOR_MSGS_SQL})
+SELECT msg_offset, received_at, value FROM parsed WHERE NOT valid
+"""

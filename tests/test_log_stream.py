@@ -111,3 +111,9 @@ def test_dashboard_edges(spark):
     assert tuple(dashboard.click_summary(empty).first()) == (0, 0)
     no_regions = spark.createDataFrame([], "region string, views long")
     assert [tuple(r) for r in dashboard.top_regions_with_other(no_regions).collect()] == [(7, "其它", 0, None)]
+
+
+def test_rejected_log_stream_equals_batch(spark, odd_dir):
+    got = ls.rejected_log_stream(spark, odd_dir)
+    expected = lr.rejected_log_lines(spark, odd_dir)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
