@@ -95,25 +95,18 @@ def rf_segments(
 ) -> DataFrame:
     """``user_id, r_score, f_score, user_class`` for every buyer.
 
-    The cuts default to the mean scores.  The means are a one-row aggregate
-    joined back by broadcast: one row is the whole build side, so the join is
-    a map over the buyers with no shuffle of its own.
+    The cuts default to the mean scores, taken by one scalar subquery: Spark
+    computes both means once and uses them as values, with no join.
     """
     scores = buyer_scores(events, as_of).select("user_id", "r_score", "f_score")
-    if r_cut is not None and f_cut is not None:
-        return scores.select("*", _segment(F.col("r_score"), F.col("f_score"), F.lit(r_cut), F.lit(f_cut)).alias("user_class"))
-    means = scores.agg(F.avg("r_score").alias("r_mean"), F.avg("f_score").alias("f_mean"))
-    cuts = means.select(
-        F.lit(r_cut).cast("double").alias("r_given") if r_cut is not None else F.col("r_mean").alias("r_given"),
-        F.lit(f_cut).cast("double").alias("f_given") if f_cut is not None else F.col("f_mean").alias("f_given"),
-        F.lit(0).alias("_one_row"),
-    )
-    joined = scores.withColumn("_one_row", F.lit(0)).join(F.broadcast(cuts), "_one_row", "inner")
-    return joined.select(
+    means = scores.agg(F.struct(F.avg("r_score").alias("r"), F.avg("f_score").alias("f"))).scalar()
+    r_value = F.lit(r_cut) if r_cut is not None else means["r"]
+    f_value = F.lit(f_cut) if f_cut is not None else means["f"]
+    return scores.select(
         "user_id",
         "r_score",
         "f_score",
-        _segment(F.col("r_score"), F.col("f_score"), F.col("r_given"), F.col("f_given")).alias("user_class"),
+        _segment(F.col("r_score"), F.col("f_score"), r_value, f_value).alias("user_class"),
     )
 
 
