@@ -19,12 +19,14 @@ def ipv4_to_number(text: Column) -> Column:
     0-255.  Longs are used throughout, so ``255.255.255.255`` is an ordinary
     address and never collides with an error value.
     """
-    octets = [F.regexp_extract(text, _DOTTED, i).try_cast("long") for i in range(1, 5)]
+    shaped = text.rlike(_DOTTED)
+    parts = F.split(text, r"\.", 4)
+    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
     in_range = octets[0] <= 255
     for octet in octets[1:]:
         in_range = in_range & (octet <= 255)
     number = octets[0] * F.lit(1 << 24) + octets[1] * F.lit(1 << 16) + octets[2] * F.lit(1 << 8) + octets[3]
-    return F.when(text.rlike(_DOTTED) & in_range, number)
+    return F.when(shaped & in_range, number)
 
 
 def bucket_of(number: Column) -> Column:

@@ -47,19 +47,18 @@ def extract_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def log_time(time_text: Column) -> tuple[Column, Column]:
     """``(day, time)`` of a bracketed log time as written, the offset ignored; NULLs when invalid.
 
-    The shape is checked by pattern (exact English month names), the calendar
-    date by a strict parse, and the clock fields by range.
+    One pattern match checks the shape (exact English month names); the
+    fields then sit at fixed positions.  A strict parse checks the calendar
+    date and a range test the clock.
     """
     shaped = time_text.rlike(_LOG_TIME)
-    date_text = F.regexp_extract(time_text, _LOG_TIME, 1)
-    hh = F.regexp_extract(time_text, _LOG_TIME, 3).try_cast("int")
-    mm = F.regexp_extract(time_text, _LOG_TIME, 4).try_cast("int")
-    ss = F.regexp_extract(time_text, _LOG_TIME, 5).try_cast("int")
-    day = F.to_date(F.try_to_timestamp(date_text, F.lit("dd/MMM/yyyy")))
-    clock_ok = (hh <= 23) & (mm <= 59) & (ss <= 59)
-    valid = shaped & clock_ok & day.isNotNull()
-    time = F.concat_ws(":", F.regexp_extract(time_text, _LOG_TIME, 3), F.regexp_extract(time_text, _LOG_TIME, 4), F.regexp_extract(time_text, _LOG_TIME, 5))
-    return F.when(valid, day), F.when(valid, time)
+    day = F.to_date(F.try_to_timestamp(F.substr(time_text, F.lit(2), F.lit(11)), F.lit("dd/MMM/yyyy")))
+    clock = F.substr(time_text, F.lit(14), F.lit(8))
+    hh = F.substr(clock, F.lit(1), F.lit(2)).try_cast("int")
+    mm = F.substr(clock, F.lit(4), F.lit(2)).try_cast("int")
+    ss = F.substr(clock, F.lit(7), F.lit(2)).try_cast("int")
+    valid = shaped & (hh <= 23) & (mm <= 59) & (ss <= 59) & day.isNotNull()
+    return F.when(valid, day), F.when(valid, clock)
 
 
 def parse_access_log(
