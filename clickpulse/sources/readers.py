@@ -20,16 +20,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headerless five-column behaviour CSV (user, item, category, behaviour, epoch seconds)."""
-    return spark.read.schema(schemas.BEHAVIOR_EVENTS).option("header", "false").csv(path)
+    """Scan a headerless five-column behaviour CSV (user, item, category, behaviour, epoch seconds).
+
+    Blanks around values are kept, so odd spellings such as ``' pv'`` stay
+    distinct from ``'pv'``.
+    """
+    return (
+        spark.read.schema(schemas.BEHAVIOR_EVENTS)
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan a plain-text access log, one row (``line``) per line, from any Hadoop file system.
 
-    Text files carry no collector id; ``line_id`` is derived from the position
-    of the line so that redelivered copies inside the file cannot be told
-    apart from it (use a message source when copies must be removed).
+    Text files carry no collector id, so every line gets a unique ``line_id``
+    and ``received_at`` is the scan time: copies inside a text file count as
+    separate lines.  Use a message source when redelivered copies must be
+    recognised.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),

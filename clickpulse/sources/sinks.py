@@ -38,3 +38,11 @@ def write_report(df: DataFrame, url: str, table: str, mode: str = "overwrite", p
 def preview(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
     """Print the first ``n`` rows of a batch DataFrame."""
     df.show(n, truncate=truncate)
+
+
+def preview_stream(df: DataFrame, n: int = 20, trigger: dict | None = None, output_mode: str = "append"):
+    """Print every micro-batch of a streaming DataFrame to the console; returns the running query."""
+    writer = df.writeStream.format("console").option("numRows", str(n)).option("truncate", "false").outputMode(output_mode)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
