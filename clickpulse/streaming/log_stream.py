@@ -150,11 +150,32 @@ def publish_totals(path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def write_counters(
+    counts: DataFrame,
+    target: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Publish a streaming aggregate of keyed counters after every batch.
+
+    ``counts`` is a running aggregate (absolute totals per key).  Each batch's
+    changed totals are written under ``target/batch_id=<id>``, overwritten
+    whole, so a replayed batch changes nothing; state and progress live in
+    ``checkpoint_dir``.  A failing write fails the query.
+    """
+    writer = counts.writeStream.outputMode(output_mode).foreachBatch(publish_totals(target))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_counters(
     lines: DataFrame,
     ip_dim: DataFrame,
@@ -170,13 +191,11 @@ def start_counters(
     restart continues the totals instead of counting again.
     """
     trigger = trigger or {"processingTime": interval}
-    return (
-        counters_stream(lines, ip_dim, interval, horizon)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish_totals(f"{out_dir}/counters"))
-        .option("checkpointLocation", f"{checkpoint_dir}/counters")
-        .trigger(**trigger)
-        .start()
+    return write_counters(
+        counters_stream(lines, ip_dim, interval, horizon),
+        f"{out_dir}/counters",
+        f"{checkpoint_dir}/counters",
+        trigger,
     )
 
 
