@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def epoch_seconds_to_instant(seconds: Column) -> Column:
-    """Epoch seconds (bigint) to a TIMESTAMP instant."""
-    return F.timestamp_seconds(seconds)
-
-
 def local_wall_time(seconds: Column, tz: str = "UTC") -> Column:
     """Epoch seconds to the wall-clock TIMESTAMP_NTZ of zone ``tz``.
 
@@ -33,8 +28,3 @@ def local_date(seconds: Column, tz: str = "UTC") -> Column:
 def local_hour(seconds: Column, tz: str = "UTC") -> Column:
     """Two-digit hour '00'..'23' of an epoch-seconds instant in zone ``tz``."""
     return F.date_format(local_wall_time(seconds, tz), "HH")
-
-
-def minute_floor(ts: Column) -> Column:
-    """Truncate a timestamp to its minute."""
-    return F.date_trunc("minute", ts)

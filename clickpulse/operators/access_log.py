@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import numbers
 from clickpulse.functions.referer import ID_TYPES, SITE, classify_referer
-from clickpulse.operators.geo import UNKNOWN_REGION, geolocate
 
 INTERNAL_IPS = ("10.100.0.1",)  # the site's own monitoring address
 MIN_URL_LENGTH = 11  # referers of 10 characters or fewer (quotes included) are noise
@@ -111,13 +110,6 @@ def parse_access_log(
 PAGE_VIEW_COLUMNS = ("url", "content_type", "content_id", "bytes", "ip", "region", "time", "day")
 
 
-def clean_lines(parsed: DataFrame, ip_dim: DataFrame, unknown: str = UNKNOWN_REGION, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean page views of parsed lines, geolocated: the page-view columns plus ``keep``."""
-    clean = parsed.where(F.col("reason").isNull()).select(*keep, "url", "content_type", "content_id", "bytes", "ip", "time", "day")
-    located = geolocate(clean, ip_dim, "ip", "region", unknown)
-    return located.select(*keep, *PAGE_VIEW_COLUMNS)
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """``line_id, line, reason`` of lines that cannot be cleaned (dropped lines are not errors)."""
     return parsed.where(F.col("reason").isin(*REJECT_REASONS)).select("line_id", "line", "reason")

@@ -79,3 +79,13 @@ def test_kafka_source_options(spark):
         assert "kafka" in str(error).lower()
     else:
         assert df.columns == ["msg_offset", "received_at", "value"]
+
+
+def test_command_line_jobs_and_preview(spark, small_dir, capsys):
+    from clickpulse.__main__ import jobs
+
+    available = jobs()
+    assert {"traffic_daily", "clean_access_log", "hot_items_stream", "region_map"} <= set(available)
+    assert "run_behavior_stream" not in available
+    sinks.preview(available["repurchase_rate"](spark, small_dir))
+    assert "repurchase_rate" in capsys.readouterr().out
