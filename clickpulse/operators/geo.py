@@ -67,41 +67,74 @@ def _merge_adjacent(runs: DataFrame, window: Window) -> DataFrame:
     return island
 
 
-# Per /16 bucket, with ``ps`` the bucket's range pieces: the sorted distinct
-# piece borders cut the bucket into elementary segments, and each segment
-# takes the widest covering piece (ties to the lowest region name).
-_SEGMENT_BORDERS = "array_sort(array_distinct(concat(transform(ps, p -> p.piece_lo), transform(ps, p -> p.piece_hi + 1))))"
-_SEGMENT_WINNERS = """
-transform(sequence(1, size(borders) - 1), i -> named_struct(
-  'lo', borders[i - 1],
-  'hi', borders[i] - 1,
-  'region', array_min(transform(
-              filter(ps, p -> p.piece_lo <= borders[i - 1] AND p.piece_hi >= borders[i] - 1),
-              p -> named_struct('neg_width', -p.width, 'region', p.region))).region))
+# Aligned blocks (CIDR prefixes) that exactly tile the range [lo, hi]: for
+# each prefix length l, the blocks of size 2^(32-l) fully inside the range
+# whose parent block is not (at most two per length, so at most 66 in all).
+_CIDR_BLOCKS = """
+flatten(transform(sequence(0, 32), l -> transform(
+  CASE
+    WHEN shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l) > shiftright(hi + 1, 32 - l) - 1
+      THEN CAST(array() AS array<bigint>)
+    WHEN l = 0 OR shiftright(lo + shiftleft(1L, 33 - l) - 1, 33 - l) > shiftright(hi + 1, 33 - l) - 1
+      THEN sequence(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l), shiftright(hi + 1, 32 - l) - 1)
+    ELSE concat(
+      IF(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l) < 2 * shiftright(lo + shiftleft(1L, 33 - l) - 1, 33 - l),
+         array(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l)), CAST(array() AS array<bigint>)),
+      IF(shiftright(hi + 1, 32 - l) - 1 > 2 * (shiftright(hi + 1, 33 - l) - 1) + 1,
+         array(shiftright(hi + 1, 32 - l) - 1), CAST(array() AS array<bigint>)))
+  END,
+  k -> named_struct('len', l, 'prefix', k))))
 """
 
 
+def cidr_blocks(ranges: DataFrame, *keep: str) -> DataFrame:
+    """One row per aligned block of each range: ``len, prefix`` plus the ``keep`` columns.
+
+    Every address of a range lies in exactly one of its blocks, and the
+    block holding address ``a`` at length ``len`` has ``prefix = a >> (32 - len)``.
+    """
+    return ranges.select(F.explode(F.expr(_CIDR_BLOCKS)).alias("blk"), *keep).select("blk.len", "blk.prefix", *keep)
+
+
+def _elementary_segments(ranges: DataFrame) -> DataFrame:
+    """``b, lo, hi``: the pieces between consecutive range borders, cut at /16 bucket borders.
+
+    Borders are gathered per bucket; a bucket spans 65,536 addresses, so its
+    sorted border list has at most 65,537 entries whatever the input size.
+    """
+    pieces = _split_by_bucket(ranges)
+    borders = pieces.select("b", F.col("piece_lo").alias("p")).unionByName(
+        pieces.select("b", (F.col("piece_hi") + 1).alias("p"))
+    )
+    per_bucket = borders.groupBy("b").agg(F.array_sort(F.collect_set("p")).alias("ps"))
+    pairs = F.expr("transform(sequence(1, size(ps) - 1), i -> named_struct('lo', ps[i - 1], 'hi', ps[i] - 1))")
+    return per_bucket.select("b", F.explode(pairs).alias("s")).select("b", "s.lo", "s.hi")
+
+
 def build_ip_dim(ip_ranges: DataFrame, region_codes: DataFrame) -> DataFrame:
     """Disjoint intervals ``lo, hi, region``; runs of one region never touch or overlap.
 
-    1. Usable ranges are cut at /16 bucket borders and grouped by bucket (the
-       only shuffle of the data; a bucket spans 65,536 addresses, so its list
-       of borders is bounded whatever the input size).
-    2. Inside each bucket the distinct piece borders make elementary
-       segments, and each segment takes the widest covering range (ties to
-       the lowest name).
-    3. Touching segments of one region are merged inside each bucket; the
-       window reuses the bucket partitioning, so it adds no shuffle.
-    4. The few runs touching a bucket border (at most two per bucket, so at
-       most 131,072 rows) are merged across buckets.
+    1. Range borders, cut at /16 bucket borders, split each bucket into
+       elementary segments (no range starts or ends inside a segment).
+    2. Each segment finds the ranges covering it by an exact equi-join: the
+       segment's start, at each prefix length, against the ranges' aligned
+       blocks.  The join emits one row per covering range, so its size grows
+       with the nesting depth only, however densely ranges crowd one bucket.
+    3. Each segment takes the widest covering range (ties to the lowest name).
+    4. Touching segments of one region are merged inside each bucket, then the
+       few runs touching a bucket border (at most two per bucket, so at most
+       131,072 rows) are merged across buckets.
     """
     ranges = usable_ranges(ip_ranges, region_codes).withColumn("width", F.col("hi") - F.col("lo"))
-    pieces = _split_by_bucket(ranges, "width", "region")
-    per_bucket = pieces.groupBy("b").agg(F.collect_list(F.struct("piece_lo", "piece_hi", "width", "region")).alias("ps"))
-    segments = per_bucket.select("b", "ps", F.expr(_SEGMENT_BORDERS).alias("borders")).select(
-        "b", F.explode(F.expr(_SEGMENT_WINNERS)).alias("s")
+    blocks = cidr_blocks(ranges, "width", "region")
+    lengths = blocks.select("len").distinct()  # at most 33 rows
+    segments = _elementary_segments(ranges)
+    probes = segments.select("b", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("len")).join(
+        F.broadcast(lengths), "len"
     )
-    winners = segments.where(F.col("s.region").isNotNull()).select("b", "s.lo", "s.hi", "s.region")
+    probes = probes.withColumn("prefix", F.expr("shiftright(lo, 32 - len)"))
+    covering = probes.join(blocks, ["len", "prefix"], "inner").select("b", "lo", "hi", (-F.col("width")).alias("neg_width"), "region")
+    winners = covering.groupBy("b", "lo", "hi").agg(F.min(F.struct("neg_width", "region"))["region"].alias("region"))
 
     in_bucket = _merge_adjacent(winners, Window.partitionBy("b").orderBy("lo"))
     local_runs = in_bucket.groupBy("b", "_run").agg(

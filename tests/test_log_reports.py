@@ -13,7 +13,7 @@ from conftest import assert_same_rows, duck, rows_of
 
 from clickpulse.functions.ipv4 import ipv4_to_number
 from clickpulse.functions.referer import classify_referer
-from clickpulse.operators import access_log
+from clickpulse.operators import access_log, geo
 from clickpulse.plans import log_reports as lr
 from pyspark.sql import functions as F
 
@@ -185,3 +185,16 @@ def test_approx_daily_unique_ips_within_five_percent(spark, tables):
     for r in got:
         assert r["views"] == views[r["day"]]
         assert abs(r["unique_ips_est"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_dense_bucket_dimension(spark):
+    # Made-up ranges: a thousand single addresses crowding one /16, nested in
+    # a wide range, plus an overlapping range and a repeated region code.
+    ranges = [(f"20.5.{i // 256}.{i % 256}", f"20.5.{i // 256}.{i % 256}", 1 + i % 3) for i in range(0, 2000, 2)]
+    ranges += [("20.0.0.0", "20.255.255.255", 9), ("20.5.0.100", "20.6.0.0", 4)]
+    names = [("North", 1), ("East", 2), ("West", 3), ("Core", 9), ("Spur", 4), ("Alpha", 4)]
+    got = geo.build_ip_dim(
+        spark.createDataFrame(ranges, "ip_start string, ip_end string, code int"),
+        spark.createDataFrame([(n, "x", c) for n, c in names], "region string, abbr string, code int"),
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rowwise.ip_dim(ranges, names))

@@ -39,3 +39,26 @@ def test_address_numbers_match_python(spark, addresses):
     df = spark.createDataFrame([(a,) for a in addresses], "ip string")
     for row in df.select("ip", ipv4_to_number(F.col("ip")).alias("n")).collect():
         assert row["n"] == rowwise.ip_number(row["ip"]), row["ip"]
+
+
+_BOUND = st.integers(0, 2**32 - 1)
+
+
+@_SETTINGS
+@given(st.lists(st.tuples(_BOUND, _BOUND).map(sorted), min_size=1, max_size=30))
+def test_cidr_blocks_tile_each_range(spark, bounds):
+    from clickpulse.operators.geo import cidr_blocks
+
+    ranges = spark.createDataFrame([(i, lo, hi) for i, (lo, hi) in enumerate(bounds)], "id int, lo long, hi long")
+    blocks = {}
+    for row in cidr_blocks(ranges, "id").collect():
+        blocks.setdefault(row["id"], []).append((row["prefix"] << (32 - row["len"]), 1 << (32 - row["len"])))
+    for i, (lo, hi) in enumerate(bounds):
+        pieces = sorted(blocks[i])
+        assert all(start % size == 0 for start, size in pieces)
+        # Consecutive, non-overlapping, exactly covering [lo, hi].
+        assert pieces[0][0] == lo
+        for (s1, n1), (s2, _) in zip(pieces, pieces[1:]):
+            assert s1 + n1 == s2
+        assert pieces[-1][0] + pieces[-1][1] - 1 == hi
+        assert len(pieces) <= 66
