@@ -50,6 +50,22 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_log.dedupe_lines(access_log.rejected_lines(parsed_lines(spark, tables_dir)))
 
 
+def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``date, reason, lines``: distinct rejected lines per arrival date (UTC) and first failing rule.
+
+    A health view of the collector and the log format: a jump in ``short`` or
+    ``time`` points at truncated or re-formatted lines.  Arrival time is used
+    because a rejected line may have no readable log time.
+    """
+    parsed = parsed_lines(spark, tables_dir).where(F.col("reason").isin(*access_log.REJECT_REASONS))
+    unique = access_log.dedupe_lines(parsed.select("line_id", "received_at", "reason"))
+    return (
+        unique.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("date"), "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .orderBy("date", "reason")
+    )
+
+
 def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, geolocated page views of the raw log, one per distinct kept ``line_id`` (not written).
 

@@ -6,6 +6,8 @@ the rules; rankings and summaries against SQL on DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 import rowwise
@@ -198,3 +200,18 @@ def test_dense_bucket_dimension(spark):
         spark.createDataFrame([(n, "x", c) for n, c in names], "region string, abbr string, code int"),
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(rowwise.ip_dim(ranges, names))
+
+
+def test_rejected_reason_counts_match_rowwise(spark, tables):
+    expected = {}
+    seen = set()
+    for line_id, received_at, line in _table(tables, "access_lines"):
+        if line_id in seen:
+            continue
+        seen.add(line_id)
+        reason, _ = rowwise.parse_line(line)
+        if reason and reason != "dropped":
+            key = (received_at.astimezone(dt.timezone.utc).date(), reason)
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r["date"], r["reason"]): r["lines"] for r in lr.rejected_reason_counts(spark, tables).collect()}
+    assert got == expected
