@@ -11,6 +11,8 @@ predicate would plan a nested loop.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,23 +163,39 @@ def bucketed_dim(ip_dim: DataFrame) -> DataFrame:
     )
 
 
-def _materialize_and_size(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Write the bucketed dimension to the checkpoint folder once, then size it.
+@dataclass(frozen=True)
+class AddressLookup:
+    """A dimension prepared for lookups: written once, bucketed by /16, sized.
+
+    ``table`` holds ``_dim_b, _dim_lo, _dim_hi, _dim_region`` read back from
+    the checkpoint folder, so using it never rebuilds the dimension (a
+    streaming job would otherwise rebuild it in every micro-batch).
+    ``broadcast`` says whether its row count is within the broadcast bound.
+    """
+
+    table: DataFrame
+    rows: int
+    broadcast: bool
+
 
-    The reliable checkpoint cuts the lineage, so a streaming job does not
-    rebuild the dimension in every micro-batch, and the row count is read
-    from the written files.  The dimension is broadcast only when its row
-    count is within ``max_rows``; otherwise the lookup is a shuffled
-    equi-join on the bucket.
+def prepare_lookup(ip_dim: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> AddressLookup:
+    """Bucket the dimension by /16, write it to the checkpoint folder and count it.
+
+    The bucketed dimension is broadcast only when its row count is within
+    ``max_broadcast_rows``; otherwise lookups are a shuffled equi-join on the
+    bucket, which adaptive execution splits if one address is hot.
     """
-    dim = dim.checkpoint(eager=True)
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    table = bucketed_dim(ip_dim).select(
+        F.col("b").alias("_dim_b"), F.col("lo").alias("_dim_lo"), F.col("hi").alias("_dim_hi"), F.col("region").alias("_dim_region")
+    )
+    table = table.checkpoint(eager=True)
+    rows = table.count()
+    return AddressLookup(table, rows, rows <= max_broadcast_rows)
 
 
 def geolocate(
     df: DataFrame,
-    ip_dim: DataFrame,
+    ip_dim: DataFrame | AddressLookup,
     ip_col: str = "ip",
     out_col: str = "region",
     unknown: str = UNKNOWN_REGION,
@@ -186,14 +204,13 @@ def geolocate(
     """Add ``out_col``: the region of the address in ``ip_col``, or ``unknown``.
 
     Exactly one output row per input row: the intervals are disjoint, so at
-    most one matches.  Invalid addresses never match.  The dimension is
-    checkpointed, counted and broadcast when small enough, so the fact side
-    is looked up in place without a shuffle (and a hot address cannot skew it).
+    most one matches.  Invalid addresses never match.  ``ip_dim`` is a
+    dimension (prepared here) or an :class:`AddressLookup` prepared once and
+    shared; a broadcast lookup is joined in place without a shuffle, so a
+    hot address cannot skew it.
     """
-    dim = bucketed_dim(ip_dim).select(
-        F.col("b").alias("_dim_b"), F.col("lo").alias("_dim_lo"), F.col("hi").alias("_dim_hi"), F.col("region").alias("_dim_region")
-    )
-    dim = _materialize_and_size(dim, max_broadcast_rows)
+    lookup = ip_dim if isinstance(ip_dim, AddressLookup) else prepare_lookup(ip_dim, max_broadcast_rows)
+    dim = F.broadcast(lookup.table) if lookup.broadcast else lookup.table
     keyed = df.withColumn("_ip_n", ipv4_to_number(F.col(ip_col))).withColumn("_ip_b", bucket_of(F.col("_ip_n")))
     joined = keyed.join(
         dim,

@@ -21,6 +21,36 @@ def ip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.build_ip_dim(read_table(spark, tables_dir, "ip_ranges"), read_table(spark, tables_dir, "region_codes"))
 
 
+# Prepared lookups of this process, by application and source fingerprint.
+_LOOKUPS: dict[tuple[str, tuple], geo.AddressLookup] = {}
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and two order-independent sums of row hashes: changes whenever the content does."""
+    row_hash = F.xxhash64(*df.columns)
+    row = df.agg(
+        F.count(F.lit(1)),
+        F.sum(F.pmod(row_hash, F.lit(2147483647))),
+        F.sum(F.pmod(row_hash, F.lit(2147483629))),
+    ).first()
+    return tuple(row)
+
+
+def ip_lookup(spark: SparkSession, tables_dir: str) -> geo.AddressLookup:
+    """The prepared address lookup for these range and region tables.
+
+    Prepared once per application and content: later jobs in the same
+    session reuse the written dimension instead of rebuilding it, and any
+    change to either table gives a new fingerprint and a fresh build.
+    """
+    ranges = read_table(spark, tables_dir, "ip_ranges")
+    regions = read_table(spark, tables_dir, "region_codes")
+    key = (spark.sparkContext.applicationId, _fingerprint(ranges) + _fingerprint(regions))
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = geo.prepare_lookup(geo.build_ip_dim(ranges, regions))
+    return _LOOKUPS[key]
+
+
 def build_ip_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ip_dimension(spark, tables_dir).orderBy("lo")
 
@@ -29,7 +59,7 @@ def geolocate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ip, region`` for every distinct token 0 of the raw log."""
     lines = read_table(spark, tables_dir, "access_lines")
     ips = lines.select(F.get(F.split("line", " ", -1), 0).alias("ip")).distinct()
-    return geo.geolocate(ips, ip_dimension(spark, tables_dir), "ip", "region")
+    return geo.geolocate(ips, ip_lookup(spark, tables_dir), "ip", "region")
 
 
 def classify_referers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +105,7 @@ def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_lines(spark, tables_dir)
     kept = parsed.where(F.col("reason").isNull()).select("line_id", "received_at", *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"])
     unique = access_log.dedupe_lines(kept)
-    located = geo.geolocate(unique, ip_dimension(spark, tables_dir), "ip", "region")
+    located = geo.geolocate(unique, ip_lookup(spark, tables_dir), "ip", "region")
     return located.select("line_id", "received_at", *access_log.PAGE_VIEW_COLUMNS)
 
 
@@ -95,7 +125,7 @@ def cleaning_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reason",
         F.when(is_view, F.lit("page_view")).otherwise(F.lit("rejected")).alias("kind"),
     )
-    located = geo.geolocate(access_log.dedupe_lines(narrow), ip_dimension(spark, tables_dir), "ip", "region")
+    located = geo.geolocate(access_log.dedupe_lines(narrow), ip_lookup(spark, tables_dir), "ip", "region")
     return located.withColumn("region", F.when(F.col("kind") == "page_view", F.col("region")))
 
 

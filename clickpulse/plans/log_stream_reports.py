@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import dashboard
-from clickpulse.plans.log_reports import ip_dimension
+from clickpulse.plans.log_reports import ip_lookup
 from clickpulse.session import new_run_dir
 from clickpulse.sources.readers import read_page_views
 from clickpulse.sources.schemas import ACCESS_LINES
@@ -33,7 +33,7 @@ def run_log_counters(spark: SparkSession, tables_dir: str, run_dir: str | None =
     run_dir = run_dir or new_run_dir(spark, "log_counters")
     query = log_stream.start_counters(
         _lines(spark, tables_dir),
-        ip_dimension(spark, tables_dir),
+        ip_lookup(spark, tables_dir),
         run_dir,
         f"{run_dir}/checkpoints",
         trigger={"availableNow": True},
@@ -49,7 +49,7 @@ def clean_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "clean_log_stream")
     run = log_stream.start_cleaning(
         _lines(spark, tables_dir),
-        ip_dimension(spark, tables_dir),
+        ip_lookup(spark, tables_dir),
         run_dir,
         f"{run_dir}/checkpoints",
         trigger={"availableNow": True},
@@ -65,7 +65,7 @@ def rejected_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "clean_log_stream")
     run = log_stream.start_cleaning(
         _lines(spark, tables_dir),
-        ip_dimension(spark, tables_dir),
+        ip_lookup(spark, tables_dir),
         run_dir,
         f"{run_dir}/checkpoints",
         trigger={"availableNow": True},

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import access_log
-from clickpulse.operators.geo import geolocate
+from clickpulse.operators.geo import AddressLookup, geolocate
 
 REDELIVERY_HORIZON = "10 minutes"
 INTERVAL = "2 seconds"
@@ -30,7 +30,7 @@ INTERVAL = "2 seconds"
 VIDEO, REGION, TOTAL, INTERVAL_METRIC, LATEST = "video", "region", "total", "interval", "latest"
 
 
-def clean_stream(lines: DataFrame, ip_dim: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def clean_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Clean, de-duplicated, geolocated page views of a line stream, with ``line_id`` and ``received_at``.
 
     Parsing and filtering come first, so the de-duplication state and its
@@ -75,7 +75,7 @@ class CleaningRun:
 
 def start_cleaning(
     lines: DataFrame,
-    ip_dim: DataFrame,
+    ip_dim: DataFrame | AddressLookup,
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
@@ -135,7 +135,7 @@ def counter_rows(page_views: DataFrame, interval: str = INTERVAL) -> DataFrame:
     return page_views.select(F.inline(all_entries))
 
 
-def counters_stream(lines: DataFrame, ip_dim: DataFrame, interval: str = INTERVAL, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def counters_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, interval: str = INTERVAL, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Running ``metric, key, value`` totals of every counter, from one line stream and one aggregate."""
     views = clean_stream(lines, ip_dim, horizon)
     return counter_rows(views, interval).groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value"))
@@ -178,7 +178,7 @@ def write_counters(
 
 def start_counters(
     lines: DataFrame,
-    ip_dim: DataFrame,
+    ip_dim: DataFrame | AddressLookup,
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
