@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ipv4 import BUCKET_BITS, bucket_of, ipv4_to_number
+from clickpulse.session import ensure_context_checkpoint_dir
 
 UNKNOWN_REGION = "未知"  # label of an address with no known region
 
@@ -188,6 +189,7 @@ def prepare_lookup(ip_dim: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_RO
     table = bucketed_dim(ip_dim).select(
         F.col("b").alias("_dim_b"), F.col("lo").alias("_dim_lo"), F.col("hi").alias("_dim_hi"), F.col("region").alias("_dim_region")
     )
+    ensure_context_checkpoint_dir(table.sparkSession)
     table = table.checkpoint(eager=True)
     rows = table.count()
     return AddressLookup(table, rows, rows <= max_broadcast_rows)

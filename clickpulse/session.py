@@ -54,6 +54,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the session's checkpoint folder.
+
+    When the context has no checkpoint directory yet, it is pointed at the
+    folder named by ``spark.checkpoint.dir``; nothing else is ever chosen.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -117,3 +117,26 @@ def test_rejected_log_stream_equals_batch(spark, odd_dir):
     got = ls.rejected_log_stream(spark, odd_dir)
     expected = lr.rejected_log_lines(spark, odd_dir)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_cleaning_survives_restart(spark, odd_dir, split_source, tmp_path):
+    base, first, second_staged = split_source
+    source = tmp_path / "source"
+    source.mkdir()
+    os.link(first, source / "part-0.parquet")
+    lookup = lr.ip_lookup(spark, odd_dir)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        lines = file_table_stream(spark, str(source), ACCESS_LINES)
+        log_stream.start_cleaning(lines, lookup, out, ckpt, trigger={"availableNow": True}).await_done()
+
+    run()
+    os.link(second_staged, source / "part-1.parquet")
+    run()
+    run()
+    views = spark.read.parquet(f"{out}/page_views").select(*[c for c in _expected_views(spark, odd_dir).columns if c not in ("line_id", "received_at")])
+    expected = _expected_views(spark, odd_dir).drop("line_id", "received_at")
+    assert rows_of(tuple(r) for r in views.collect()) == rows_of(tuple(r) for r in expected.collect())
+    rejects = spark.read.parquet(f"{out}/rejected_lines").collect()
+    assert sorted(tuple(r) for r in rejects) == sorted(tuple(r) for r in lr.rejected_log_lines(spark, odd_dir).collect())
