@@ -62,3 +62,30 @@ def test_cidr_blocks_tile_each_range(spark, bounds):
             assert s1 + n1 == s2
         assert pieces[-1][0] + pieces[-1][1] - 1 == hi
         assert len(pieces) <= 66
+
+
+_TIME_TEXT = st.builds(
+    lambda d, mon, y, h, mi, s, sign, off, close: f"[{d}/{mon}/{y}:{h}:{mi}:{s} {sign}{off}{close}",
+    st.sampled_from(["01", "15", "29", "30", "31", "00", "1", "x1"]),
+    st.sampled_from(["Jan", "Feb", "Mar", "Apr", "Dec", "mar", "MAR", "Foo", "Sept"]),
+    st.sampled_from(["2024", "2026", "2025", "0000", "999"]),
+    st.sampled_from(["00", "09", "23", "24", "7"]),
+    st.sampled_from(["00", "30", "59", "60"]),
+    st.sampled_from(["00", "45", "59", "60"]),
+    st.sampled_from(["+", "-", ""]),
+    st.sampled_from(["0800", "0000", "08", "08:00"]),
+    st.sampled_from(["]", "", "]]"]),
+)
+
+
+@_SETTINGS
+@given(st.lists(_TIME_TEXT, min_size=1, max_size=40))
+def test_log_time_matches_python(spark, texts):
+    from clickpulse.operators.access_log import log_time
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    day, clock = log_time(F.col("t"))
+    for row in df.select("t", day.alias("day"), clock.alias("clock")).collect():
+        expected = rowwise.log_time(row["t"])
+        got = None if row["day"] is None else (row["day"], row["clock"])
+        assert got == expected, row["t"]
