@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +22,34 @@ def local_wall_time(seconds: Column, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
+def fixed_offset_seconds(tz: str) -> int | None:
+    """The constant UTC offset of ``tz`` in seconds (``UTC``, ``+08:00``, ``-0530``), or None for a named zone."""
+    if tz.upper() in ("UTC", "Z", "GMT"):
+        return 0
+    match = re.fullmatch(r"([+-])(\d{2}):?(\d{2})", tz)
+    if not match:
+        return None
+    sign = 1 if match.group(1) == "+" else -1
+    return sign * (int(match.group(2)) * 3600 + int(match.group(3)) * 60)
+
+
 def local_date(seconds: Column, tz: str = "UTC") -> Column:
-    """Calendar date of an epoch-seconds instant in zone ``tz``."""
-    return F.to_date(local_wall_time(seconds, tz))
+    """Calendar date of an epoch-seconds instant in zone ``tz``.
+
+    For a fixed offset this is integer arithmetic on the epoch value (several
+    times cheaper than building timestamps); a named zone goes through its
+    wall-clock time, daylight saving included.
+    """
+    offset = fixed_offset_seconds(tz)
+    if offset is None:
+        return F.to_date(local_wall_time(seconds, tz))
+    return F.date_from_unix_date(F.floor((seconds + F.lit(offset)) / F.lit(86400)).try_cast("int"))
 
 
 def local_hour(seconds: Column, tz: str = "UTC") -> Column:
     """Two-digit hour '00'..'23' of an epoch-seconds instant in zone ``tz``."""
-    return F.date_format(local_wall_time(seconds, tz), "HH")
+    offset = fixed_offset_seconds(tz)
+    if offset is None:
+        return F.date_format(local_wall_time(seconds, tz), "HH")
+    hour = F.floor(F.pmod(seconds + F.lit(offset), F.lit(86400)) / F.lit(3600)).cast("int")
+    return F.lpad(hour.cast("string"), 2, "0")

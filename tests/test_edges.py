@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clickpulse.functions import timefmt
 from clickpulse.functions.numbers import percent_one_decimal
 from clickpulse.operators import behavior, items, purchases, segments
 
@@ -81,3 +82,22 @@ def test_unique_visitors_count_any_behaviour(spark):
     rows = [(1, 1, 1, "pv", _at(AS_OF))] * 2 + [(2, 1, 1, "buy", _at(AS_OF)), (3, 1, 1, " pv", _at(AS_OF))]
     row = behavior.traffic_overall(_events(spark, rows)).first()
     assert (row["pv"], row["uv"], row["pv_per_user"]) == (2, 3, 2 / 3)
+
+
+def test_calendar_fields_agree_across_zone_forms(spark):
+    # Made-up instants around midnight and a leap day.
+    stamps = [0, 1, 86399, 86400, -1, 1709164800, 1772841599, 1772841600, 2122867355, -2134949234]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts long")
+    for fixed, named in (("UTC", "Etc/UTC"), ("+08:00", "Asia/Shanghai"), ("-0500", "Etc/GMT+5")):
+        rows = df.select(
+            timefmt.local_date(F.col("ts"), fixed).alias("d1"),
+            timefmt.local_date(F.col("ts"), named).alias("d2"),
+            timefmt.local_hour(F.col("ts"), fixed).alias("h1"),
+            timefmt.local_hour(F.col("ts"), named).alias("h2"),
+        ).collect()
+        for r in rows:
+            assert (r["d1"], r["h1"]) == (r["d2"], r["h2"])
+    utc = df.select(timefmt.local_date(F.col("ts")).alias("d"), timefmt.local_hour(F.col("ts")).alias("h")).collect()
+    for s, r in zip(stamps, utc):
+        expected = dt.datetime.fromtimestamp(s, dt.timezone.utc)
+        assert (r["d"], r["h"]) == (expected.date(), f"{expected.hour:02d}")
