@@ -79,34 +79,45 @@ def _is(kind: str) -> Column:
     return F.col("behavior") == F.lit(kind)
 
 
-def _traffic_measures() -> list[Column]:
-    pv = F.count_if(_is("pv"))
-    uv = F.count_distinct("user_id")
-    return [
+def _traffic(events: DataFrame, keys: list[str]) -> DataFrame:
+    """``*keys, pv, uv, pv_per_user`` in two aggregation steps.
+
+    First one row per (keys, user) with that user's page views, then per key
+    the sum of views and the number of users (NULL users not counted).  Both
+    steps combine map-side before their shuffle, and the plan avoids the
+    heavier generic distinct-count rewrite.
+    """
+    per_user = events.groupBy(*keys, "user_id").agg(F.count_if(_is("pv")).alias("pv"))
+    pv = F.sum("pv").cast("long")
+    uv = F.count("user_id")
+    return per_user.groupBy(*keys).agg(
         pv.alias("pv"),
         uv.alias("uv"),
         numbers.safe_ratio(pv, uv).alias("pv_per_user"),
-    ]
+    )
 
 
 def traffic_overall(events: DataFrame) -> DataFrame:
     """One row: ``pv, uv, pv_per_user`` over all rows."""
-    return events.agg(*_traffic_measures())
+    overall = _traffic(events, [])
+    return overall.select(
+        F.coalesce("pv", F.lit(0)).alias("pv"), "uv", "pv_per_user"
+    )
 
 
 def traffic_daily(events: DataFrame) -> DataFrame:
     """``date, pv, uv, pv_per_user`` per date, in date order."""
-    return events.groupBy("date").agg(*_traffic_measures()).orderBy("date")
+    return _traffic(events, ["date"]).orderBy("date")
 
 
 def traffic_hourly(events: DataFrame) -> DataFrame:
     """``hour, pv, uv, pv_per_user`` per hour of day, pooled over all dates."""
-    return events.groupBy("hour").agg(*_traffic_measures()).orderBy("hour")
+    return _traffic(events, ["hour"]).orderBy("hour")
 
 
 def traffic_date_hour(events: DataFrame) -> DataFrame:
     """``date, hour, pv, uv, pv_per_user`` for every hour of every date."""
-    return events.groupBy("date", "hour").agg(*_traffic_measures()).orderBy("date", "hour")
+    return _traffic(events, ["date", "hour"]).orderBy("date", "hour")
 
 
 def approx_traffic_daily(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -153,13 +164,13 @@ def growth_day_over_day(events: DataFrame) -> DataFrame:
     The window runs over the daily aggregate (one row per date), so its single
     partition holds only as many rows as there are dates.
     """
-    daily = events.groupBy("date").agg(*_traffic_measures())
+    daily = _traffic(events, ["date"])
     return _with_previous(daily, Window.orderBy("date"))
 
 
 def growth_week_over_week(events: DataFrame) -> DataFrame:
     """Daily traffic with the change against the latest earlier date with the same weekday."""
-    daily = events.groupBy("date").agg(*_traffic_measures()).withColumn("weekday", F.weekday("date"))
+    daily = _traffic(events, ["date"]).withColumn("weekday", F.weekday("date"))
     return _with_previous(daily, Window.partitionBy("weekday").orderBy("date"))
 
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: UTC session clock; adaptive execution
-# (partition coalescing towards 128 MB and skew-join splitting at run time);
+# (partition coalescing and skew-join splitting at run time);
 # streaming state in RocksDB, off the JVM heap, so large de-duplication and
 # window state spills to local disk instead of exhausting executor memory;
 # and no web UI.
@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
