@@ -14,7 +14,7 @@ def kafka_lines(
     starting: str = "latest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to one topic of string values: ``msg_offset, received_at, value``.
+    """Subscribe to one topic of string values: ``msg_partition, msg_offset, received_at, value``.
 
     Needs the Kafka connector on the classpath.  Offsets are tracked by the
     query's checkpoint, not committed to the broker, so a restarted query
@@ -29,6 +29,7 @@ def kafka_lines(
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(
+        F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("value"),
@@ -38,7 +39,7 @@ def kafka_lines(
 def file_table_stream(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:

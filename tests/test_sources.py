@@ -78,7 +78,7 @@ def test_kafka_source_options(spark):
     except Exception as error:
         assert "kafka" in str(error).lower()
     else:
-        assert df.columns == ["msg_offset", "received_at", "value"]
+        assert df.columns == ["msg_partition", "msg_offset", "received_at", "value"]
 
 
 def test_command_line_jobs_and_preview(spark, small_dir, capsys):
