@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -140,3 +141,35 @@ def test_cleaning_survives_restart(spark, odd_dir, split_source, tmp_path):
     assert rows_of(tuple(r) for r in views.collect()) == rows_of(tuple(r) for r in expected.collect())
     rejects = spark.read.parquet(f"{out}/rejected_lines").collect()
     assert sorted(tuple(r) for r in rejects) == sorted(tuple(r) for r in lr.rejected_log_lines(spark, odd_dir).collect())
+
+
+def test_dashboard_views_match_python(spark, small_dir):
+    rows = _expected_views(spark, small_dir).collect()
+    videos, regions, intervals = {}, {}, {}
+    for r in rows:
+        regions[r["region"]] = regions.get(r["region"], 0) + 1
+        if r["content_type"] == "video":
+            videos[r["content_id"]] = videos.get(r["content_id"], 0) + 1
+        start = int(r["received_at"].replace(tzinfo=dt.timezone.utc).timestamp()) // 2 * 2
+        intervals[start] = intervals.get(start, 0) + 1
+
+    board = [tuple(r) for r in ls.video_leaderboard(spark, small_dir).collect()]
+    top = sorted(videos.items(), key=lambda kv: (-kv[1], kv[0]))[:7]
+    assert board == [(i + 1, cid, n) for i, (cid, n) in enumerate(top)]
+
+    chart = [tuple(r) for r in ls.top_regions_with_other(spark, small_dir).collect()]
+    ordered = sorted(regions.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    total = sum(regions.values())
+    expected = [(i + 1, name, n) for i, (name, n) in enumerate(ordered[:6])] + [(7, "其它", sum(n for _, n in ordered[6:]))]
+    assert [c[:3] for c in chart] == expected
+    assert all(abs(c[3] - c[2] / total * 100) < 1e-9 for c in chart)
+
+    mapped = {r["region"]: r["views"] for r in ls.region_map(spark, small_dir).collect()}
+    blanks = "".join(chr(c) for c in range(33))
+    assert mapped == {k: v for k, v in regions.items() if k.strip(blanks) != "全球"}
+
+    got_intervals = {
+        int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()): r["clicks"]
+        for r in ls.clicks_per_interval(spark, small_dir).collect()
+    }
+    assert got_intervals == intervals
