@@ -70,33 +70,34 @@ def _merge_adjacent(runs: DataFrame, window: Window) -> DataFrame:
     return island
 
 
-# Aligned blocks (CIDR prefixes) that exactly tile the range [lo, hi]: for
-# each prefix length l, the blocks of size 2^(32-l) fully inside the range
-# whose parent block is not (at most two per length, so at most 66 in all).
-_CIDR_BLOCKS = """
-flatten(transform(sequence(0, 32), l -> transform(
-  CASE
-    WHEN shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l) > shiftright(hi + 1, 32 - l) - 1
-      THEN CAST(array() AS array<bigint>)
-    WHEN l = 0 OR shiftright(lo + shiftleft(1L, 33 - l) - 1, 33 - l) > shiftright(hi + 1, 33 - l) - 1
-      THEN sequence(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l), shiftright(hi + 1, 32 - l) - 1)
-    ELSE concat(
-      IF(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l) < 2 * shiftright(lo + shiftleft(1L, 33 - l) - 1, 33 - l),
-         array(shiftright(lo + shiftleft(1L, 32 - l) - 1, 32 - l)), CAST(array() AS array<bigint>)),
-      IF(shiftright(hi + 1, 32 - l) - 1 > 2 * (shiftright(hi + 1, 33 - l) - 1) + 1,
-         array(shiftright(hi + 1, 32 - l) - 1), CAST(array() AS array<bigint>)))
-  END,
-  k -> named_struct('len', l, 'prefix', k))))
-"""
-
-
 def cidr_blocks(ranges: DataFrame, *keep: str) -> DataFrame:
-    """One row per aligned block of each range: ``len, prefix`` plus the ``keep`` columns.
+    """One row per aligned block (CIDR prefix) of each range: ``len, prefix`` plus the ``keep`` columns.
 
-    Every address of a range lies in exactly one of its blocks, and the
-    block holding address ``a`` at length ``len`` has ``prefix = a >> (32 - len)``.
+    The blocks exactly tile the range: at each prefix length ``len`` they are
+    the blocks of size 2^(32-len) lying fully inside the range whose parent
+    block does not, so there are at most two per length.  Every address of
+    a range lies in exactly one of its blocks, and the block holding address
+    ``a`` at length ``len`` has ``prefix = a >> (32 - len)``.
     """
-    return ranges.select(F.explode(F.expr(_CIDR_BLOCKS)).alias("blk"), *keep).select("blk.len", "blk.prefix", *keep)
+    levels = ranges.select(F.explode(F.sequence(F.lit(0), F.lit(32))).alias("len"), "lo", "hi", *keep)
+    # First and last block fully inside the range at this length, and at the parent length.
+    first = F.expr("shiftright(lo + shiftleft(1L, 32 - len) - 1, 32 - len)")
+    last = F.expr("shiftright(hi + 1, 32 - len) - 1")
+    parent_first = F.expr("shiftright(lo + shiftleft(1L, 33 - len) - 1, 33 - len)")
+    parent_last = F.expr("shiftright(hi + 1, 33 - len) - 1")
+    no_parent = (F.col("len") == 0) | (parent_first > parent_last)
+    empty = F.array().cast("array<bigint>")
+    kept = (
+        F.when(first > last, empty)
+        .when(no_parent, F.sequence(first, last))
+        .otherwise(
+            F.concat(
+                F.when(first < 2 * parent_first, F.array(first)).otherwise(empty),
+                F.when(last > 2 * parent_last + 1, F.array(last)).otherwise(empty),
+            )
+        )
+    )
+    return levels.select("len", F.explode(kept).alias("prefix"), *keep)
 
 
 def _elementary_segments(ranges: DataFrame) -> DataFrame:
