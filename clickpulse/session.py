@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # (partition coalescing and skew-join splitting at run time);
 # streaming state in RocksDB, off the JVM heap, so large de-duplication and
 # window state spills to local disk instead of exhausting executor memory;
-# and no web UI.
+# every Java charset for text sources (range and region exports often come
+# in GBK); and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -55,7 +55,11 @@ def read_page_views(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ip_ranges_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Scan headerless ``start,end,code`` address-range rows."""
+    """Scan headerless ``start,end,code`` address-range rows.
+
+    Charsets other than UTF-8/16/32, ISO-8859-1 and US-ASCII (GBK, for one)
+    need ``spark.sql.legacy.javaCharsets=true``, which ``build_session`` sets.
+    """
     return (
         spark.read.schema(schemas.IP_RANGES)
         .option("header", "false")
@@ -68,7 +72,7 @@ def read_regions_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """Scan a region sheet exported to CSV: header row, name in column 0, code in column 2.
 
     The code is read as a number and truncated to an integer, as spreadsheet
-    cells often hold ``7.0``.
+    cells often hold ``7.0``.  See :func:`read_ip_ranges_csv` for charsets.
     """
     raw = spark.read.option("header", "true").option("encoding", encoding).csv(path)
     cols = raw.columns

@@ -89,3 +89,10 @@ def test_command_line_jobs_and_preview(spark, small_dir, capsys):
     assert "run_behavior_stream" not in available
     sinks.preview(available["repurchase_rate"](spark, small_dir))
     assert "repurchase_rate" in capsys.readouterr().out
+
+
+def test_gbk_region_sheet(spark, tmp_path):
+    # A made-up region sheet saved in GBK, as spreadsheet exports often are.
+    (tmp_path / "regions.csv").write_bytes("name,short,code\n北京,BJ,1\n全球,GL,2.0\n".encode("gbk"))
+    regions = readers.read_regions_csv(spark, str(tmp_path / "regions.csv"), encoding="GBK").collect()
+    assert [(r["region"], r["code"]) for r in regions] == [("北京", 1), ("全球", 2)]
