@@ -33,6 +33,12 @@ def _kind_counts() -> list[Column]:
     return [F.count_if(F.col("behavior") == F.lit(k)).alias(k) for k in BEHAVIOR_KINDS]
 
 
+def _kind_flags() -> list[Column]:
+    # 1 when the pair has at least one row of the kind, else 0: the paths
+    # need presence only, and a flag is a smaller aggregation buffer than a count.
+    return [F.max(F.when(F.col("behavior") == F.lit(k), 1).otherwise(0)).alias(k) for k in BEHAVIOR_KINDS]
+
+
 def user_item_actions(events: DataFrame) -> DataFrame:
     """``user_id, item_id, pv, fav, cart, buy`` for every (user, item) with a non-NULL item."""
     return events.where(F.col("item_id").isNotNull()).groupBy("user_id", "item_id").agg(*_kind_counts())
@@ -60,10 +66,10 @@ def _unpivot(wide: DataFrame, keys: list[str]) -> DataFrame:
 def path_funnel(events: DataFrame) -> DataFrame:
     """``path, pairs``: user-item pairs on each of the twelve paths (always twelve rows).
 
-    One pass: the pair counts are folded into twelve conditional counts in a
-    single aggregate, then turned into rows.
+    One pass: per (user, item) the presence of each behaviour, then twelve
+    conditional counts in a single aggregate, turned into rows.
     """
-    pairs = user_item_actions(events)
+    pairs = events.where(F.col("item_id").isNotNull()).groupBy("user_id", "item_id").agg(*_kind_flags())
     wide = pairs.agg(*_path_counts())
     return _unpivot(wide, [])
 
@@ -73,7 +79,7 @@ def daily_path_funnel(events: DataFrame) -> DataFrame:
     triples = (
         events.where(F.col("item_id").isNotNull())
         .groupBy("user_id", "item_id", "date")
-        .agg(*_kind_counts())
+        .agg(*_kind_flags())
     )
     wide = triples.groupBy("date").agg(*_path_counts())
     return _unpivot(wide, ["date"]).orderBy("date")
