@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from clickpulse.functions import numbers
 
 
+def _active_date_sets(events: DataFrame) -> DataFrame:
+    """``user_id, dates``: each user's set of active dates (bounded by the period length)."""
+    return events.groupBy("user_id").agg(F.collect_set("date").alias("dates"))
+
+
 def user_activity_days(events: DataFrame) -> DataFrame:
     """``user_id, date, first_day, day_offset`` for every distinct active (user, date).
 
@@ -17,7 +22,7 @@ def user_activity_days(events: DataFrame) -> DataFrame:
     first day is the set's minimum.  The set is bounded by the number of days
     in the period, never by the user's event count.
     """
-    per_user = events.groupBy("user_id").agg(F.collect_set("date").alias("dates"))
+    per_user = _active_date_sets(events)
     return per_user.select(
         "user_id",
         F.explode("dates").alias("date"),
@@ -31,11 +36,16 @@ def user_activity_days(events: DataFrame) -> DataFrame:
 
 
 def retention_counts(events: DataFrame, horizon: int = 8) -> DataFrame:
-    """``first_day, day_0 .. day_<horizon>``: users of each cohort active exactly k days after joining."""
-    days = user_activity_days(events)
+    """``first_day, day_0 .. day_<horizon>``: users of each cohort active exactly k days after joining.
+
+    Read straight from each user's set of active dates (its minimum is the
+    cohort), so no per-day rows are materialised between the two aggregates.
+    """
+    per_user = _active_date_sets(events).select(F.array_min("dates").alias("first_day"), "dates")
+    active_on = [F.array_contains("dates", F.date_add("first_day", k)) for k in range(horizon + 1)]
     return (
-        days.groupBy("first_day")
-        .agg(*[F.count_if(F.col("day_offset") == k).alias(f"day_{k}") for k in range(horizon + 1)])
+        per_user.groupBy("first_day")
+        .agg(*[F.count_if(flag).alias(f"day_{k}") for k, flag in enumerate(active_on)])
         .orderBy("first_day")
     )
 
