@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import exact_copies, packing, passages, quality, secrets, source_mix, toxicity, url_rules
+from clickpulse.llm import exact_copies, nearest, packing, passages, quality, secrets, source_mix, toxicity, url_rules
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -71,3 +71,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each document without the words of 20-word windows that occur earlier in the corpus, as counts and a digest."""
     cut = passages.without_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth id."""
+    return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
