@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import exact_copies, nearest, packing, passages, quality, secrets, source_mix, toxicity, url_rules
+from clickpulse.llm import exact_copies, near_copies, nearest, packing, passages, quality, secrets, source_mix, toxicity, url_rules
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -76,3 +76,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth id."""
     return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of each document, at a similarity of 0.8 of its five-word shingles."""
+    return near_copies.near_copies(_table(spark, tables_dir, "documents"))
