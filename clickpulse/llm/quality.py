@@ -36,7 +36,7 @@ RULES = (
     ("words that are a lone mark", 0.01, 0.06),
     ("digits among characters", 0.1, 0.4),
     ("words over 30 bytes", 0.02, 0.2),
-    ("repeated lines", 0.3, 0.8),
+    ("words equal to the one before", 0.05, 0.3),
 )
 
 
@@ -63,11 +63,6 @@ def _share(flags: np.ndarray, of: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums[0] / np.maximum(sums[1], 1)
 
 
-def _repeated_lines(texts: pa.Array) -> np.ndarray:
-    lines = [[line for line in (text or "").split("\n") if line] for text in texts.to_pylist()]
-    return np.array([1 - len(set(x)) / len(x) if len(x) > 2 else 0.0 for x in lines])
-
-
 def rule_votes(texts: pa.Array) -> list[str]:
     """One character for each rule and text."""
     words = split_words(texts)
@@ -83,7 +78,7 @@ def rule_votes(texts: pa.Array) -> list[str]:
         by_word(_MARK[last] & (word_bytes == 1)),
         _share(_DIGIT[words.data], np.ones(len(words.data), bool), edges),
         by_word(word_bytes > 30),
-        _repeated_lines(texts),
+        by_word(np.diff(word_hashes(words), prepend=np.uint64(0)) == 0),
     )
     votes = np.full((len(texts), len(RULES)), ABSTAIN)
     for i, ((_, good, bad), share) in enumerate(zip(RULES, shares)):
@@ -92,12 +87,13 @@ def rule_votes(texts: pa.Array) -> list[str]:
     return ["".join(row) for row in votes]
 
 
-def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
+def label_model(patterns: dict[str, int], rounds: int = 100, trust: float = 50) -> dict[str, float]:
     """The probability that texts of each vote pattern are good, by expectation-maximisation.
 
-    Rules are taken to vote independently given the class.  The first guess
-    calls a pattern bad if any rule does, as most rules find only one kind of
-    bad text; smoothing keeps every estimate off 0 and 1.
+    Rules are taken to vote independently given the class.  Most find only one
+    kind of bad text, so the first guess calls a pattern bad if any rule does,
+    and a rule's bad votes are taken to be at least ``trust`` times as frequent
+    among bad texts.  Smoothing keeps every estimate off 0 and 1.
     """
     keys = sorted(patterns)
     if not keys:
@@ -108,9 +104,10 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
     for _ in range(rounds):
         log_odds = np.log((counts @ good + 1) / (counts @ (1 - good) + 1)) * np.ones(len(keys))
         for rule in votes.T:
-            in_good = np.bincount(rule, counts * good, 3) + 0.1
-            in_bad = np.bincount(rule, counts * (1 - good), 3) + 0.1
-            log_odds += np.log((in_good / in_good.sum()) / (in_bad / in_bad.sum()))[rule]
+            in_good, in_bad = (np.bincount(rule, counts * of, 3) + 0.1 for of in (good, 1 - good))
+            ratio = (in_good / in_good.sum()) / (in_bad / in_bad.sum())
+            ratio[1] = min(ratio[1], 1 / trust)
+            log_odds += np.log(ratio)[rule]
         good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return dict(zip(keys, good.tolist()))
 
@@ -183,11 +180,11 @@ def scored(docs: DataFrame, scorer: Scorer) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), good("text").alias("good"))
 
 
-def quality_scores(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 6000) -> DataFrame:
+def quality_scores(docs: DataFrame, threshold: float = 0.3, sample_rows: int = 6000) -> DataFrame:
     """``doc_id, good, kept`` for every row of ``docs``: the probability that the text is good, and if it reaches ``threshold``."""
     return scored(docs, fit(docs, sample_rows)).select(F.col("row.doc_id").alias("doc_id"), "good", (F.col("good") >= threshold).alias("kept"))
 
 
-def good_documents(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 6000) -> DataFrame:
+def good_documents(docs: DataFrame, threshold: float = 0.3, sample_rows: int = 6000) -> DataFrame:
     """The rows of ``docs`` that reach ``threshold``, with all their columns."""
     return scored(docs, fit(docs, sample_rows)).where(F.col("good") >= threshold).select("row.*")

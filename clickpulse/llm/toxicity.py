@@ -2,11 +2,11 @@
 
 A linear model adds up the weights of single words; the factor vectors also
 weigh pairs of words, such as an insult next to the name of a group.  Terms are
-the distinct words of a text without case and edge punctuation, hashed into a
-fixed number of slots.
+the distinct words of a text without case and edge punctuation and their first
+five bytes, which inflected forms share, hashed into a fixed number of slots.
 
-The model learns from at most ``sample_rows`` labelled texts, chosen by hash;
-every text is scored.  Null and empty texts have no terms and get the score of
+The model learns from at most ``sample_rows`` labelled texts, chosen by hash, and
+from the terms that several of them have; every text is scored.  Null and empty texts have no terms and get the score of
 the bias alone.  Null labels are left out of training; without both classes the
 scores stay at the share of the class there is.  Rows that repeat count each
 time, and other columns never matter.
@@ -57,12 +57,20 @@ def terms(texts: pa.Array, slots: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
     places = np.flatnonzero(inner)
     rows, starts, ends = words.rows[has], words.starts[has], words.ends[has]
     words.starts, words.ends = places[after[starts]], places[after[ends] - 1] + 1
-    keys = np.unique(rows.astype(np.uint64) * np.uint64(slots) + word_hashes(words) % np.uint64(slots))
+    hashes = [word_hashes(words)]
+    words.ends = np.minimum(words.ends, words.starts + 5)
+    hashes.append(word_hashes(words) + np.uint64(1))
+    keys = np.unique(np.tile(rows, 2).astype(np.uint64) * np.uint64(slots) + np.concatenate(hashes) % np.uint64(slots))
     return (keys % np.uint64(slots)).astype(np.int64), (keys // np.uint64(slots)).astype(np.int64)
 
 
-def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs: int = 12, rate: float = 0.05, batch: int = 256, decay: float = 1e-4, seed: int = 7) -> Machine:
-    """Fit the machine by AdaGrad on the log loss, in random batches."""
+def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs: int = 5, rate: float = 0.1, batch: int = 128, decay: float = 1e-4, seed: int = 7) -> Machine:
+    """Fit the machine by AdaGrad on the log loss, in random batches.
+
+    Rare terms would only be learned by heart, so the terms are those clearly
+    more frequent in one class, which start from their log-odds, and those in at
+    least one text in fifty, which may matter next to others.
+    """
     random = np.random.default_rng(seed)
     target = np.asarray(labels, dtype=np.float64)
     count = len(target)
@@ -77,6 +85,15 @@ def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs:
         slots.append(s.astype(np.int32))
         rows.append((r + at).astype(np.int32))
     slots, rows = np.concatenate(slots), np.concatenate(rows)
+    toxic = np.bincount(slots[target[rows] > 0.5], minlength=SLOTS)
+    every = np.bincount(slots, minlength=SLOTS)
+    expected = every * positive
+    telling = (every >= 5) & (np.abs(toxic - expected) >= 4 * np.sqrt(expected * (1 - positive) + 1e-9))
+    used = telling | (every >= count / 50)
+    odds = (toxic + 0.5) / (every - toxic + 0.5) * ((1 - positive) / positive)
+    model.weights[telling] = np.log(odds[telling])
+    model.factors[~used] = 0
+    slots, rows = slots[used[slots]], rows[used[slots]]
     first = np.searchsorted(rows, np.arange(count + 1))
     seen_w, seen_v = np.full(SLOTS, 1e-2), np.full((SLOTS, factors), 1e-2)
     for _ in range(epochs):
@@ -103,7 +120,7 @@ def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> Machine:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> Machine:
     """Train on ``docs`` (``doc_id, text``) joined with ``labels`` (``doc_id, toxic``), at most ``sample_rows`` of them.
 
     The rows are those whose ids hash lowest, so the sample doesn't depend on
