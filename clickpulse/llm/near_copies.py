@@ -4,7 +4,8 @@ Signatures (see ``shingles``) bring together all pairs that can be similar
 enough, and the exact sets of a pair decide.  Not every pair is compared, only as
 many as the groups need: each document first meets the one that heads most of
 its signatures.  Documents found to be linked form components, and afterwards
-only pairs that share a signature across components are compared, all of them.
+only pairs that share a signature across components are compared, all of them,
+first by small sketches that rule out most.
 
 Documents with equal sets are joined before, and count as one.  Null and empty
 texts have no shingles and are linked with nothing.  Rows that share an id are one
@@ -26,6 +27,8 @@ from clickpulse.llm.shingles import shingle_sets, signatures
 from clickpulse.llm.store import stored
 from clickpulse.llm.words import mixed, slices
 
+SKETCH_BITS = 2048
+
 
 def _set_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values + np.uint64(1)), dtype=np.uint64)])
@@ -66,6 +69,38 @@ def _members(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(shared.where("owners > 1").join(heads, "doc_id").select("signature", "id", "size").distinct(), "signatures")
 
 
+def _sketched(texts: DataFrame) -> DataFrame:
+    """``texts`` (``id, text``) with a ``sketch``: for each of many buckets, whether an odd number of shingles falls in it.
+
+    Each element that only one of two sets has turns one bit, so two sketches
+    never differ in more bits than the sets do in elements.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                values, first = shingle_sets(part["text"])
+                cell = np.repeat(np.arange(part.num_rows), np.diff(first)) * SKETCH_BITS + (values >> np.uint64(9)).astype(np.int64) % SKETCH_BITS
+                odd = np.packbits(np.bincount(cell, minlength=part.num_rows * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1, axis=1)
+                yield pa.RecordBatch.from_arrays([part["id"], part["text"], pa.array([row.tobytes() for row in odd], pa.binary())], ["id", "text", "sketch"])
+
+    return texts.mapInArrow(draw, "id long, text string, sketch binary")
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b, sizes``) whose sketches don't rule out that they are similar enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for side in ("sketch_a", "sketch_b"))
+            differ = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+            possible = pa.array(differ * (100 + percent) <= batch["sizes"].to_numpy() * (100 - percent))
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(possible), batch["b"].filter(possible)], ["a", "b"])
+
+    sketch = lambda side: texts.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    return pairs.join(sketch("a"), "a").join(sketch("b"), "b").mapInArrow(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets are similar enough."""
 
@@ -98,7 +133,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = _sets(docs)
     members = _members(known, sets.where("doc_id IS NOT NULL").distinct(), percent)
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "similar-texts")
+    similar = known.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
+    texts = stored(_sketched(similar), "similar-texts")
     alike = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
     of_signature = Window.partitionBy("signature")
@@ -112,7 +148,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_ones = stored(labelled.join(spans.select("signature"), "signature"), "open-signatures")
     left, right = (open_ones.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "component")]) for side in "ab")
     across = left.join(right, "signature").where("id_a < id_b AND component_a <> component_b").where(alike("size_a", "size_b"))
-    more = _linked(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), texts, percent)
+    pairs = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), (F.col("size_a") + F.col("size_b")).alias("sizes")).distinct()
+    more = _linked(_possible(pairs, texts, percent), texts, percent)
 
     found = components(links.unionByName(more)).withColumnRenamed("id", "head")
     return sets.join(found, "head", "left").select("doc_id", "n_shingles", F.coalesce("component", "head").alias("component_id"))

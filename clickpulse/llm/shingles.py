@@ -3,20 +3,20 @@
 A set holds the hashes of the distinct runs of five words of a text, in lower
 case; a shorter text is one run.  Signatures follow the partition-and-enumerate
 scheme for the Jaccard similarity: sizes fall into bands, so that similar sets
-are in the same band or in neighbouring ones.  Within a band, similar sets
-differ in at most ``k`` elements.  Hashing deals all possible elements into more
-than ``k`` partitions, so some partitions hold the same elements for both; the
-elements of each partition make one signature.
-
-A partition that is empty for both sets says nothing.  There are therefore
-``spare`` more partitions than needed: similar sets agree in more than ``spare``
-of them, so a set with at most ``spare`` empty ones can leave those out.  The few
-sets with more give them signatures too.
+are in the same band or in neighbouring ones.  Hashing deals all possible
+elements of a band into partitions, more than the elements in which similar sets
+can differ.  So some partitions hold the same elements for both, and the elements
+of each partition make one signature.
+
+Partitions with few elements say little: many texts share a stock phrase and
+nothing else there.  Similar sets agree in more partitions than one is needed, so
+each leaves out its partitions with up to ``t`` elements, for the largest ``t`` at
+which it loses fewer than it surely shares.  Where two sets agree they also have
+equally many elements, so a partition that both keep is always left.
 """
 
 from __future__ import annotations
 
-import math
 from functools import lru_cache
 
 import numpy as np
@@ -62,23 +62,14 @@ def band_of(size: int, percent: int) -> int:
     return number
 
 
-@lru_cache(maxsize=None)
-def partitions(number: int, percent: int) -> tuple[int, int]:
-    """The number of partitions of a band, and how many of them are spare.
-
-    Sets of ``a`` and ``b`` elements with a similarity of ``percent`` differ in at most
-    ``(a + b) * (100 - percent) / (100 + percent)``.
-    """
-    largest, smallest = band(number, percent)[1], band(max(number - 1, 0), percent)[0]
-    differ = 2 * largest * (100 - percent) // (100 + percent)
-    spare = 0
-    while differ:  # four deviations above the expected number of empty partitions
-        count = differ + 1 + spare
-        empty = count * (1 - 1 / count) ** smallest
-        if spare >= min(empty + 4 * math.sqrt(empty), differ + 4):
-            break
-        spare += 1
-    return differ + 1 + spare, spare
+def most_different(size: int, percent: int) -> int:
+    """The most elements in which a set of ``size`` can differ from one with a similarity of ``percent``."""
+    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
+
+
+def partitions(number: int, percent: int) -> int:
+    """The number of partitions of a band: enough for its largest sets, with as many again for two thirds of the differences."""
+    return most_different(band(number, percent)[1], percent) * 5 // 3 + 1
 
 
 def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,15 +81,16 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         held = values[(first[rows][:, None] + np.arange(size)).ravel()]
         own = band_of(size, percent)
         for number in (own, own + 1):
-            count, spare = partitions(number, percent)
+            count = partitions(number, percent)
             part = (held >> np.uint64(20)) % np.uint64(count)
             cell = np.repeat(np.arange(len(rows)), size) * count + part.astype(np.int64)
             sums = np.zeros(len(rows) * count, np.uint64)
             np.add.at(sums, cell, mixed(held + np.uint64(number)))
-            used = np.zeros(len(rows) * count, bool)
-            used[cell] = True
-            used = used.reshape(len(rows), count)
-            used |= (count - used.sum(axis=1) > spare)[:, None]
+            filled = np.bincount(cell, minlength=len(rows) * count).reshape(len(rows), count)
+            least = np.zeros(len(rows), np.int64)
+            for t in range(4):
+                least[(filled <= t).sum(axis=1) < count - most_different(size, percent)] = t + 1
+            used = filled >= least[:, None]
             row, slot = np.nonzero(used)
             out.append(mixed(sums.reshape(len(rows), count)[row, slot] + mixed((np.uint64(number) << np.uint64(32)) + slot.astype(np.uint64))))
             owners.append(rows[row])
