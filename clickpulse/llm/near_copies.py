@@ -28,6 +28,8 @@ from clickpulse.llm.store import stored
 from clickpulse.llm.words import mixed, slices
 
 SKETCH_BITS = 2048
+#: Shingles in this part of all texts say little about likeness.
+COMMON_SHARE = 0.0005
 
 
 def _set_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -51,8 +53,28 @@ def _sets(docs: DataFrame) -> DataFrame:
     return stored(joined.select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "shingle-sets")
 
 
+def _common_shingles(docs: DataFrame, share: float) -> np.ndarray:
+    """The shingles that about ``share`` of all texts or more have, in order.
+
+    Tasks report what is frequent among their own texts, so few counts are
+    shuffled.  A text of ``n`` shingles adds at most ``n`` to the counts, which bounds the
+    list by twice the mean size of a set over ``share``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, texts = np.unique(np.concatenate([np.empty(0, np.uint64), *(shingle_sets(part["text"])[0] for part in slices(batch))]), return_counts=True)
+            frequent = texts >= max(4, share * batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(values[frequent].view(np.int64)), pa.array(texts[frequent])], ["shingle", "texts"])
+
+    least = max(8, share * docs.count() / 2)
+    found = docs.select("text").mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    return np.sort(found.where(F.col("texts") >= least).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
 def _members(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``signature, id, size``: the signatures that several different sets have, and one document for each set."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, COMMON_SHARE))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +83,7 @@ def _members(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 values, first = shingle_sets(part["text"])
                 hashes = _set_hashes(values, first).tolist()
                 new = np.array([not (h in seen or seen.add(h)) for h in hashes], bool)
-                signs, owners = signatures(values[np.repeat(new, np.diff(first))], np.concatenate([[0], np.cumsum(np.diff(first) * new)]), percent)
+                signs, owners = signatures(values[np.repeat(new, np.diff(first))], np.concatenate([[0], np.cumsum(np.diff(first) * new)]), percent, common.value)
                 yield pa.RecordBatch.from_arrays([pa.array(signs.view(np.int64)), part["doc_id"].take(pa.array(owners))], ["signature", "doc_id"])
 
     shared = docs.mapInArrow(sign, "signature long, doc_id long").withColumn("owners", F.count(F.lit(1)).over(Window.partitionBy("signature")))

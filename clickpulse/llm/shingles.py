@@ -8,11 +8,13 @@ elements of a band into partitions, more than the elements in which similar sets
 can differ.  So some partitions hold the same elements for both, and the elements
 of each partition make one signature.
 
-Partitions with few elements say little: many texts share a stock phrase and
-nothing else there.  Similar sets agree in more partitions than one is needed, so
-each leaves out its partitions with up to ``t`` elements, for the largest ``t`` at
-which it loses fewer than it surely shares.  Where two sets agree they also have
-equally many elements, so a partition that both keep is always left.
+Partitions with few telling elements say little: many texts share a stock phrase
+and nothing else there.  Telling are elements outside a given list of common ones;
+any list gives right results.  Similar sets agree in more partitions than one is needed, so
+each leaves out its weakest partitions (empty ones, then those without telling
+elements, then those with one, and so on), as many levels as it can while it loses
+fewer partitions than it surely shares.  Partitions that agree are equally weak, so
+one that both sets keep is always left.
 """
 
 from __future__ import annotations
@@ -72,13 +74,20 @@ def partitions(number: int, percent: int) -> int:
     return most_different(band(number, percent)[1], percent) * 5 // 3 + 1
 
 
-def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of each set, and their sets; a set has those of its own band and of the next."""
+def signatures(values: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of each set, and their sets; a set has those of its own band and of the next.
+
+    ``common`` lists common elements in order.
+    """
+    telling = np.ones(len(values))
+    if len(common) and len(values):
+        telling = (common[np.minimum(np.searchsorted(common, values), len(common) - 1)] != values).astype(float)
     out, owners = [], []
     sizes = np.diff(first)
     for size in np.unique(sizes[sizes > 0]).tolist():
         rows = np.flatnonzero(sizes == size)
-        held = values[(first[rows][:, None] + np.arange(size)).ravel()]
+        places = (first[rows][:, None] + np.arange(size)).ravel()
+        held, weight = values[places], telling[places]
         own = band_of(size, percent)
         for number in (own, own + 1):
             count = partitions(number, percent)
@@ -86,9 +95,10 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
             cell = np.repeat(np.arange(len(rows)), size) * count + part.astype(np.int64)
             sums = np.zeros(len(rows) * count, np.uint64)
             np.add.at(sums, cell, mixed(held + np.uint64(number)))
-            filled = np.bincount(cell, minlength=len(rows) * count).reshape(len(rows), count)
+            telling_here, all_here = (np.bincount(cell, w, len(rows) * count).reshape(len(rows), count) for w in (weight, None))
+            filled = np.where(telling_here > 0, telling_here + 2, np.minimum(all_here, 2))
             least = np.zeros(len(rows), np.int64)
-            for t in range(4):
+            for t in range(6):
                 least[(filled <= t).sum(axis=1) < count - most_different(size, percent)] = t + 1
             used = filled >= least[:, None]
             row, slot = np.nonzero(used)
