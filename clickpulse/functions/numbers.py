@@ -35,4 +35,4 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def ascii_long(text: Column) -> Column:
     """A string of ASCII digits (no sign, no blanks) as a bigint; NULL if not such a string or too large."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse.functions.referer import classify_referer
 from clickpulse.operators import access_log, geo, rankings
 from clickpulse.session import new_run_dir
-from clickpulse.sources.readers import read_page_views, read_table
+from clickpulse.sources.readers import read_table
+from clickpulse.sources.schemas import PAGE_VIEWS
 
 
 def ip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +152,10 @@ def run_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
 def clean_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the cleaning job and return the written page views."""
     out_dir = out_dir or new_run_dir(spark, "clean_access_log")
-    paths = run_cleaning_job(spark, tables_dir, out_dir)
-    return read_page_views(spark, paths["page_views"]).select(*access_log.PAGE_VIEW_COLUMNS)
+    run_cleaning_job(spark, tables_dir, out_dir)
+    # Read from the top: a log without page views leaves no folder of that kind.
+    lines = spark.read.schema(StructType([*PAGE_VIEWS.fields, StructField("kind", StringType())])).parquet(f"{out_dir}/lines")
+    return lines.where(F.col("kind") == "page_view").select(*access_log.PAGE_VIEW_COLUMNS)
 
 
 def raw_log_top_videos_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

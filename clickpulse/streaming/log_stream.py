@@ -23,14 +23,24 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse.operators import access_log
 from clickpulse.operators.geo import AddressLookup, geolocate
 
-REDELIVERY_HORIZON = "10 minutes"
 INTERVAL = "2 seconds"
 
 # Counter metrics kept by the dashboard job.
 VIDEO, REGION, TOTAL, INTERVAL_METRIC, LATEST = "video", "region", "total", "interval", "latest"
 
 
-def clean_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def first_deliveries(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    """One row for each ``line_id``, however late its first delivery comes.
+
+    The ids seen stay in the state store (RocksDB, on disk).  A ``horizon`` bounds
+    them, at the price of dropping lines that arrive further behind the newest.
+    """
+    if horizon is None:
+        return lines.dropDuplicates(["line_id"])
+    return lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+
+
+def clean_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, horizon: str | None = None) -> DataFrame:
     """Clean, de-duplicated, geolocated page views of a line stream, with ``line_id`` and ``received_at``.
 
     Parsing and filtering come first, so the de-duplication state and its
@@ -40,16 +50,16 @@ def clean_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, horizon: s
     kept = parsed.where(F.col("reason").isNull()).select(
         "line_id", "received_at", *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"]
     )
-    unique = kept.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+    unique = first_deliveries(kept, horizon)
     located = geolocate(unique, ip_dim, "ip", "region")
     return located.select("line_id", "received_at", *access_log.PAGE_VIEW_COLUMNS)
 
 
-def rejected_stream(lines: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def rejected_stream(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     """``line_id, line, reason`` of unusable lines, each reported once."""
     parsed = access_log.parse_access_log(lines)
     rejects = parsed.where(F.col("reason").isin(*access_log.REJECT_REASONS)).select("line_id", "received_at", "line", "reason")
-    unique = rejects.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+    unique = first_deliveries(rejects, horizon)
     return unique.select("line_id", "line", "reason")
 
 
@@ -79,7 +89,7 @@ def start_cleaning(
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    horizon: str = REDELIVERY_HORIZON,
+    horizon: str | None = None,
 ) -> CleaningRun:
     """Start the continuous cleaning job.
 
@@ -135,7 +145,7 @@ def counter_rows(page_views: DataFrame, interval: str = INTERVAL) -> DataFrame:
     return page_views.select(F.inline(all_entries))
 
 
-def counters_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, interval: str = INTERVAL, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def counters_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, interval: str = INTERVAL, horizon: str | None = None) -> DataFrame:
     """Running ``metric, key, value`` totals of every counter, from one line stream and one aggregate."""
     views = clean_stream(lines, ip_dim, horizon)
     return counter_rows(views, interval).groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value"))
@@ -183,7 +193,7 @@ def start_counters(
     checkpoint_dir: str,
     trigger: dict | None = None,
     interval: str = INTERVAL,
-    horizon: str = REDELIVERY_HORIZON,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the dashboard counter job; totals are published under ``out_dir/counters``.
 

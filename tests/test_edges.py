@@ -101,3 +101,14 @@ def test_calendar_fields_agree_across_zone_forms(spark):
     for s, r in zip(stamps, utc):
         expected = dt.datetime.fromtimestamp(s, dt.timezone.utc)
         assert (r["d"], r["h"]) == (expected.date(), f"{expected.hour:02d}")
+
+
+def test_digit_fields_and_far_times(spark):
+    """Made-up messages: a line break after a number is no digit, and a time no timestamp can hold is still a number."""
+    from clickpulse.streaming.messages import parse_behavior_msgs
+
+    values = ["1,2,3,pv,1773532800000\n", "1\n,2,3,pv,1773532800000", "1,2,3,pv,17735328000000000", "1,2,3,pv,1773532800000"]
+    msgs = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "msg_offset long, received_at timestamp, value string")
+    rows = parse_behavior_msgs(msgs).orderBy("msg_offset").collect()
+    assert [r.valid for r in rows] == [False, False, True, True]
+    assert [r.event_time is None for r in rows] == [True, True, True, False]
