@@ -68,12 +68,13 @@ def _marked(rows: DataFrame) -> DataFrame:
     return prints.join(groups, "key")
 
 
-_STAYS = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == F.col("longest"))
+def _stays() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == F.col("longest"))
 
 
 def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = md5_bytes) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs`` (``doc_id, text``)."""
-    return _marked(_keyed(docs, digest)).select("doc_id", "keep_id", "group_size", _STAYS.alias("kept"), F.col("sha256").alias("text_sha256"))
+    return _marked(_keyed(docs, digest)).select("doc_id", "keep_id", "group_size", _stays().alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
 def without_copies(docs: DataFrame, digest: Callable[[Column], Column] = md5_bytes) -> DataFrame:
@@ -81,8 +82,8 @@ def without_copies(docs: DataFrame, digest: Callable[[Column], Column] = md5_byt
     rows = _keyed(docs, digest)
     marked = _marked(rows)
     same_row = [rows["key"] == F.col("gone.key"), rows["row.doc_id"].eqNullSafe(F.col("gone.doc_id")), F.coalesce(F.length(rows["row.text"]), F.lit(0)) == F.col("gone.length")]
-    kept = rows.join(marked.where(~_STAYS).select("key", "doc_id", "length").distinct().alias("gone"), same_row, "left_anti")
-    repeated = marked.where(_STAYS).groupBy("key").count().where("count > 1").select("key")
+    kept = rows.join(marked.where(~_stays()).select("key", "doc_id", "length").distinct().alias("gone"), same_row, "left_anti")
+    repeated = marked.where(_stays()).groupBy("key").count().where("count > 1").select("key")
     if repeated.isEmpty():
         return kept.select("row.*")
     once = kept.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
