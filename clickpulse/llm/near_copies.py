@@ -5,7 +5,7 @@ enough, and the exact sets of a pair decide.  Not every pair is compared, only a
 many as the groups need: each document first meets the one that heads most of
 its signatures.  Documents found to be linked form components, and afterwards
 only pairs that share a signature across components are compared, all of them,
-first by small sketches that rule out most.
+first by small sketches that rule out most before they become rows.
 
 Documents with equal sets are joined before, and count as one.  Null and empty
 texts have no shingles and are linked with nothing.  Rows that share an id are one
@@ -28,6 +28,8 @@ from clickpulse.llm.store import stored
 from clickpulse.llm.words import mixed, slices
 
 SKETCH_BITS = 2048
+#: Documents of one signature that are compared with each other, or with as many more, in one task.
+BLOCK = 4096
 #: Shingles in this part of all texts say little about likeness.
 COMMON_SHARE = 0.0005
 
@@ -109,18 +111,51 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(draw, "id long, text string, sketch binary")
 
 
-def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b, sizes``) whose sketches don't rule out that they are similar enough."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, sorted by ``meeting``, cut only between different ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        meetings = batch["meeting"].to_numpy()
+        last = int(np.searchsorted(meetings, meetings[-1])) if len(meetings) else 0
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(last))
+    if sum(batch.num_rows for batch in held):
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for side in ("sketch_a", "sketch_b"))
-            differ = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
-            possible = pa.array(differ * (100 + percent) <= batch["sizes"].to_numpy() * (100 - percent))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(possible), batch["b"].filter(possible)], ["a", "b"])
 
-    sketch = lambda side: texts.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    return pairs.join(sketch("a"), "a").join(sketch("b"), "b").mapInArrow(compare, "a long, b long")
+def _possible(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``signature, id, size, component, blocks``) that may link two components.
+
+    Pairs with a signature in common are compared where they meet, and only those
+    whose sketches don't rule out that they are similar enough become rows.  The
+    members of a frequent signature are dealt into ``blocks``, and each two blocks meet in a
+    task, so no task holds more than two.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches):
+            meetings, ids, sizes, component, block, alone = (batch[c].to_numpy(zero_copy_only=False) for c in ("meeting", "id", "size", "component", "block", "alone"))
+            sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+            ends, left, step = np.searchsorted(meetings, meetings, side="right"), np.arange(batch.num_rows), 1
+            while len(left := left[left + step < ends[left]]):  # each row meets the one that is ``step`` further on
+                right = left + step
+                new = (component[left] != component[right]) & (alone[left] | (block[left] != block[right]))
+                new &= np.minimum(sizes[left], sizes[right]) * 100 >= np.maximum(sizes[left], sizes[right]) * percent
+                a, b = left[new], right[new]
+                differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+                possible = differ * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
+                a, b = ids[a[possible]], ids[b[possible]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                step += 1
+
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = members.join(texts.select("id", "sketch"), "id").select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    meeting = F.xxhash64("signature", F.least("block", "other"), F.greatest("block", "other"))
+    dealt = placed.select(meeting.alias("meeting"), "id", "size", "component", "block", (F.col("block") == F.col("other")).alias("alone"), "sketch")
+    return dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -166,12 +201,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     found = components(links)
     labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spans = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_ones = stored(labelled.join(spans.select("signature"), "signature"), "open-signatures")
-    left, right = (open_ones.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "component")]) for side in "ab")
-    across = left.join(right, "signature").where("id_a < id_b AND component_a <> component_b").where(alike("size_a", "size_b"))
-    pairs = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), (F.col("size_a") + F.col("size_b")).alias("sizes")).distinct()
-    more = _linked(_possible(pairs, texts, percent), texts, percent)
+    spans = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    open_ones = labelled.join(spans.where("low <> high").select("signature", "blocks"), "signature")
+    more = _linked(_possible(open_ones, texts, percent), texts, percent)
 
     found = components(links.unionByName(more)).withColumnRenamed("id", "head")
     return sets.join(found, "head", "left").select("doc_id", "n_shingles", F.coalesce("component", "head").alias("component_id"))
