@@ -120,6 +120,16 @@ def traffic_date_hour(events: DataFrame) -> DataFrame:
     return _traffic(events, ["date", "hour"]).orderBy("date", "hour")
 
 
+def hourly_conversion(events: DataFrame) -> DataFrame:
+    """``hour, pv, buy, conversion`` per hour of day, pooled over all dates.
+
+    ``conversion`` is ``buy / pv`` in percent with one decimal, NULL for an hour
+    without page views.  Each row counts in the hour of its own time.
+    """
+    counts = events.groupBy("hour").agg(*[F.count_if(_is(kind)).alias(kind) for kind in ("pv", "buy")])
+    return counts.withColumn("conversion", numbers.percent_one_decimal(F.col("buy"), F.col("pv"))).orderBy("hour")
+
+
 def approx_traffic_daily(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily exact ``pv`` and HyperLogLog++ estimate ``uv_est`` of distinct users.
 

@@ -39,6 +39,10 @@ def traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.traffic_hourly(period_events(spark, tables_dir))
 
 
+def hourly_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behavior.hourly_conversion(period_events(spark, tables_dir))
+
+
 def traffic_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.traffic_date_hour(period_events(spark, tables_dir))
 
@@ -180,6 +184,15 @@ SELECT hour, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(DISTINCT user_
 FROM period GROUP BY hour ORDER BY hour
 """
 
+HOURLY_CONVERSION_SQL = f"""
+WITH {_P}, counts AS (
+  SELECT hour, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'buy') AS buy
+  FROM period GROUP BY hour
+)
+SELECT hour, pv, buy, CASE WHEN pv > 0 THEN ((2000 * buy + pv) // (2 * pv)) / 10.0::DOUBLE END AS conversion
+FROM counts ORDER BY hour
+"""
+
 TRAFFIC_DATE_HOUR_SQL = f"""
 WITH {_P}
 SELECT date, hour, count(*) FILTER (WHERE behavior = 'pv') AS pv, count(DISTINCT user_id) AS uv,

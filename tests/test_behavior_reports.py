@@ -17,6 +17,7 @@ CASES = [
     ("traffic_overall", br.traffic_overall, br.TRAFFIC_OVERALL_SQL),
     ("traffic_daily", br.traffic_daily, br.TRAFFIC_DAILY_SQL),
     ("traffic_hourly", br.traffic_hourly, br.TRAFFIC_HOURLY_SQL),
+    ("hourly_conversion", br.hourly_conversion, br.HOURLY_CONVERSION_SQL),
     ("traffic_date_hour", br.traffic_date_hour, br.TRAFFIC_DATE_HOUR_SQL),
     ("growth_day_over_day", br.growth_day_over_day, br.GROWTH_DAY_OVER_DAY_SQL),
     ("growth_week_over_week", br.growth_week_over_week, br.GROWTH_WEEK_OVER_WEEK_SQL),

@@ -112,3 +112,13 @@ def test_digit_fields_and_far_times(spark):
     rows = parse_behavior_msgs(msgs).orderBy("msg_offset").collect()
     assert [r.valid for r in rows] == [False, False, True, True]
     assert [r.event_time is None for r in rows] == [True, True, True, False]
+
+
+def test_hourly_conversion_by_hand(spark):
+    """One purchase in eight, one in sixteen, none in five, and an hour with a purchase only."""
+    start = 1_772_841_600  # 2026-03-07 00:00 UTC
+    rows = []
+    for hour, (views, purchases) in enumerate([(8, 1), (16, 1), (5, 0), (0, 1)]):
+        rows += [(1, None, 1, kind, start + 3600 * hour) for kind, n in (("pv", views), ("buy", purchases), ("PV", 1)) for _ in range(n)]
+    got = [tuple(r) for r in behavior.hourly_conversion(_events(spark, rows)).collect()]
+    assert got == [("00", 8, 1, 12.5), ("01", 16, 1, 6.3), ("02", 5, 0, 0.0), ("03", 0, 1, None)]
