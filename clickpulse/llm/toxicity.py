@@ -6,10 +6,10 @@ the distinct words of a text without case and edge punctuation and their first
 five bytes, which inflected forms share, hashed into a fixed number of slots.
 
 The model learns from at most ``sample_rows`` labelled texts, chosen by hash, and
-from the terms that several of them have; every text is scored.  Null and empty texts have no terms and get the score of
-the bias alone.  Null labels are left out of training; without both classes the
-scores stay at the share of the class there is.  Rows that repeat count each
-time, and other columns never matter.
+from the terms that several of them have; every text is scored.  Null and empty
+texts have no terms and get the score of the bias alone.  Null labels are left
+out of training; without both classes the scores stay at the share of the class
+there is.  Rows that repeat count each time, and other columns never matter.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.words import slices, split_words, word_hashes
 
 SLOTS = 1 << 18
+FEWEST = 5
 _EDGE = np.ones(256, dtype=bool)  # bytes that belong to a word: letters, digits and all beyond ASCII
 _EDGE[[c for c in range(128) if not chr(c).isalnum()]] = False
 
@@ -67,9 +68,11 @@ def terms(texts: pa.Array, slots: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs: int = 5, rate: float = 0.1, batch: int = 128, decay: float = 1e-4, seed: int = 7) -> Machine:
     """Fit the machine by AdaGrad on the log loss, in random batches.
 
-    Rare terms would only be learned by heart, so the terms are those clearly
-    more frequent in one class, which start from their log-odds, and those in at
-    least one text in fifty, which may matter next to others.
+    Every term in at least ``FEWEST`` texts takes part, as words that are harmless
+    alone may matter next to others; terms clearly more frequent in one class
+    start from their log-odds.  Factors of common terms move more slowly, or
+    their sum, which is nearly the same in every text, would take the place of
+    the pairs; those of rare terms decay faster.
     """
     random = np.random.default_rng(seed)
     target = np.asarray(labels, dtype=np.float64)
@@ -88,11 +91,13 @@ def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs:
     toxic = np.bincount(slots[target[rows] > 0.5], minlength=SLOTS)
     every = np.bincount(slots, minlength=SLOTS)
     expected = every * positive
-    telling = (every >= 5) & (np.abs(toxic - expected) >= 4 * np.sqrt(expected * (1 - positive) + 1e-9))
-    used = telling | (every >= count / 50)
+    telling = (every >= FEWEST) & (np.abs(toxic - expected) >= 4 * np.sqrt(expected * (1 - positive) + 1e-9))
+    used = every >= FEWEST
     odds = (toxic + 0.5) / (every - toxic + 0.5) * ((1 - positive) / positive)
     model.weights[telling] = np.log(odds[telling])
-    model.factors[~used] = 0
+    pace = np.minimum(1, np.log(count / np.clip(every, 1, 0.98 * count)) / np.log(50)) ** 3
+    fade = 0.1 * decay * np.sqrt(np.maximum(1, count / 50 / np.maximum(every, 1)))
+    model.factors *= (used * pace)[:, None]
     slots, rows = slots[used[slots]], rows[used[slots]]
     first = np.searchsorted(rows, np.arange(count + 1))
     seen_w, seen_v = np.full(SLOTS, 1e-2), np.full((SLOTS, factors), 1e-2)
@@ -103,7 +108,7 @@ def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs:
             sizes = first[picked + 1] - first[picked]
             own = np.repeat(np.arange(len(picked)), sizes)
             here = slots[np.repeat(first[picked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-            error = 1 / (1 + np.exp(-model.margins(here, own, len(picked)))) - target[picked]
+            error = 1 / (1 + np.exp(np.minimum(-model.margins(here, own, len(picked)), 500))) - target[picked]
             used, place = np.unique(here, return_inverse=True)
             step = np.bincount(place, error[own]) + decay * len(picked) * model.weights[used]
             share = error / np.sqrt(np.maximum(sizes, 1))
@@ -111,11 +116,11 @@ def train(texts: list[str | None], labels: list[int], factors: int = 4, epochs:
             for k in range(factors):
                 of = model.factors[here, k]
                 moves[:, k] = np.bincount(place, share[own] * (np.bincount(own, of, len(picked))[own] - of))
-            moves += decay * len(picked) * model.factors[used]
+            moves += len(picked) * fade[used, None] * model.factors[used]
             seen_w[used] += step**2
             seen_v[used] += moves**2
             model.weights[used] -= rate * step / np.sqrt(seen_w[used])
-            model.factors[used] -= rate * moves / np.sqrt(seen_v[used])
+            model.factors[used] -= rate * pace[used, None] * moves / np.sqrt(seen_v[used])
             model.bias -= rate * error.mean()
     return model
 
