@@ -3,7 +3,7 @@
 Each rule calls a text good or bad or abstains.  Expectation-maximisation over
 the counts of all vote patterns estimates how often each rule is right, and
 gives every pattern a probability of being good.  A linear scorer over hashed
-words and word shapes learns these probabilities from at most ``sample_rows``
+words, word shapes and the rules' measures learns these probabilities from at most ``sample_rows``
 texts, chosen by hash, and scores every text; it also judges texts on which all
 rules abstain.
 
@@ -63,15 +63,14 @@ def _share(flags: np.ndarray, of: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums[0] / np.maximum(sums[1], 1)
 
 
-def rule_votes(texts: pa.Array) -> list[str]:
-    """One character for each rule and text."""
-    words = split_words(texts)
+def rule_shares(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
+    """What each rule measures, for each text; ``words`` are those of ``texts``."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     edges = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     letters, last = _LETTER[words.data], words.data[words.ends - 1]
     word_bytes, every = words.ends - words.starts, np.ones(len(words.starts), bool)
     by_word = lambda flags: _share(flags, every, words.first)
-    shares = (
+    return (
         _share(_UPPER[words.data], letters, edges),
         by_word(_SYMBOL[last] & (word_bytes > 1)),
         by_word(last == ord("!")),
@@ -80,8 +79,13 @@ def rule_votes(texts: pa.Array) -> list[str]:
         by_word(word_bytes > 30),
         by_word(np.diff(word_hashes(words), prepend=np.uint64(0)) == 0),
     )
+
+
+def rule_votes(texts: pa.Array) -> list[str]:
+    """One character for each rule and text."""
+    words = split_words(texts)
     votes = np.full((len(texts), len(RULES)), ABSTAIN)
-    for i, ((_, good, bad), share) in enumerate(zip(RULES, shares)):
+    for i, ((_, good, bad), share) in enumerate(zip(RULES, rule_shares(texts, words))):
         votes[(share <= good) & (words.counts > 0), i] = GOOD
         votes[share >= bad, i] = BAD
     return ["".join(row) for row in votes]
@@ -122,7 +126,10 @@ class Scorer:
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words, and hashed shapes of the first and last three bytes of words: slots, scaled shares, rows."""
+    """Hashed words, hashed shapes of the first and last three bytes of words, and what the rules measure: slots, scaled shares, rows.
+
+    Measures count up to the share that is bad, and have the slots after the hashed ones.
+    """
     words = split_words(texts)
     rows, slots = words.rows, [word_hashes(words) % np.uint64(SLOTS // 2)]
     shapes = _SHAPE[words.data]
@@ -130,14 +137,19 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slots.append(np.uint64(SLOTS // 2) + word_hashes(Words(shapes, *part, words.first)) % np.uint64(SLOTS // 2))
     keys, times = np.unique(np.tile(rows, 3).astype(np.uint64) * np.uint64(SLOTS) + np.concatenate(slots), return_counts=True)
     rows = (keys // np.uint64(SLOTS)).astype(np.int64)
-    return (keys % np.uint64(SLOTS)).astype(np.int64), 10 * times / np.maximum(words.counts, 1)[rows], rows
+    measured = [10 * np.minimum(share / bad, 1) for (_, _, bad), share in zip(RULES, rule_shares(texts, words))]
+    return (
+        np.concatenate([(keys % np.uint64(SLOTS)).astype(np.int64), np.repeat(SLOTS + np.arange(len(RULES)), len(texts))]),
+        np.concatenate([10 * times / np.maximum(words.counts, 1)[rows], *measured]),
+        np.concatenate([rows, np.tile(np.arange(len(texts)), len(RULES))]),
+    )
 
 
 def train(texts: list[str | None], good: list[float], epochs: int = 15, rate: float = 0.1, batch: int = 128, seed: int = 7) -> Scorer:
     """Fit the linear scorer to probabilities by AdaGrad on the log loss."""
     target, random = np.asarray(good, float), np.random.default_rng(seed)
     share = (target.sum() + 0.5) / (len(target) + 1)
-    model, seen = Scorer(float(np.log(share / (1 - share))), np.zeros(SLOTS)), np.full(SLOTS, 1e-3)
+    model, seen = Scorer(float(np.log(share / (1 - share))), np.zeros(SLOTS + len(RULES))), np.full(SLOTS + len(RULES), 1e-3)
     order = random.permutation(len(target))
     held = [(order[at : at + batch], *features(pa.array([texts[i] for i in order[at : at + batch]], pa.string()))) for at in range(0, len(order), batch)]
     for _ in range(epochs):
