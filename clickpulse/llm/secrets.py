@@ -13,7 +13,6 @@ Memory follows the longest text and what it unpacks to.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -32,7 +31,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")  # may be wrapped into lines
+BASE64_STARTS = re.compile(r"(?<=[+/_\r\n-])[A-Za-z0-9]")  # where a name or path in front may end
+PACKED_STARTS = re.compile(r"(?<![A-Za-z0-9])(?:H4s|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r])")  # COMPRESSED in base64
+READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc3-\xdf][\x80-\xbf]|[\xe1-\xec][\x80-\xbf]{2}){12,}")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 Span = tuple[int, int, int]  # start, kind, end: in the order in which spans are listed
@@ -81,21 +83,48 @@ class Layer:
             yield Layer("".join([*texts, self.text[at:]]), np.concatenate([*starts, self.starts[at:]]), np.concatenate([*ends, self.ends[at:]]))
 
     def _unpacked(self, match: re.Match) -> Iterator[Layer]:
-        packed = match.group().rstrip("=")
-        try:
-            raw = base64.b64decode(packed + "=" * (-len(packed) % 4), altchars=b"-_" if "-" in packed or "_" in packed else None)
-            if compressed := raw.startswith(COMPRESSED):
-                raw = zlib.decompressobj(wbits=47).decompress(raw)
-            plain = raw.decode("utf-8")
-        except (binascii.Error, zlib.error, UnicodeDecodeError):
-            return
-        if not plain:
-            return
-        starts, ends = self.starts[match.start() : match.end()], self.ends[match.start() : match.end()]
-        if compressed:
-            yield Layer(plain, np.full(len(plain), starts[0]), np.full(len(plain), ends[-1]))
-        else:
-            yield Layer(plain, _places(starts, len(plain)), _places(ends, len(plain), last=True))
+        """The run decoded as a whole, or else what is readable from each place where base64 may start in it."""
+        run = match.group()
+        places = match.start() + np.array([i for i, c in enumerate(run) if c not in "\r\n"]) if "\n" in run else np.arange(*match.span())
+        starts, ends = self.starts[places], self.ends[places]
+        raw = _decoded(run)
+        if not raw.startswith(COMPRESSED):
+            try:
+                plain = raw.decode("utf-8")
+                yield Layer(plain, _places(starts, len(plain)), _places(ends, len(plain), last=True))
+                return
+            except UnicodeDecodeError:
+                pass
+        for begin in PACKED_STARTS.finditer(run):
+            try:
+                plain = zlib.decompressobj(wbits=47).decompress(_decoded(run[begin.start() :])).decode("utf-8", "replace")
+            except zlib.error:
+                continue
+            if plain:
+                first = int(np.searchsorted(places, match.start() + begin.start()))
+                yield Layer(plain, np.full(len(plain), starts[first]), np.full(len(plain), ends[-1]))
+        tried = set()
+        for at in (0, *(m.start() for m in BASE64_STARTS.finditer(run))):
+            first = int(np.searchsorted(places, match.start() + at))
+            if first % 4 in tried:  # read along with an earlier start
+                continue
+            tried.add(first % 4)
+            for part in READABLE.finditer(_decoded(run[at:])):
+                plain = part.group().decode("utf-8", "replace")
+                source = slice(first + part.start() * 4 // 3, first - (-part.end() * 4 // 3))
+                yield Layer(plain, _places(starts[source], len(plain)), _places(ends[source], len(plain), last=True))
+            if len(tried) == 4:
+                break
+
+
+def _decoded(run: str) -> bytes:
+    """The bytes of a run of base64 in either alphabet, without line breaks; a last character that is no whole byte is left out."""
+    packed = run.translate(_PLAIN_BASE64)
+    packed = packed[: len(packed) - (len(packed) % 4 == 1)]
+    return binascii.a2b_base64(packed + "=" * (-len(packed) % 4))
+
+
+_PLAIN_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 
 
 def _places(source: np.ndarray, count: int, last: bool = False) -> np.ndarray:
