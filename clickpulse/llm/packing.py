@@ -21,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,13 @@ class WordTokens:
     For tokenizers that lower-case, drop white space, never join characters
     across it, and take letters and marks apart: a text's ids are then those of
     its words and marks in turn.  Runs of letters are encoded many at a time and
-    told apart by the suffix of their last token.
+    told apart by the suffix of their last token.  Texts that hold one of the
+    tokenizer's added tokens, which may span marks, are encoded whole.
     """
 
     def __init__(self, path: str, suffix: str = "</w>"):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
@@ -102,7 +104,16 @@ class WordTokens:
         counts = (self.first[at + 1] - self.first[at]) if len(at) else np.empty(0, np.int64)
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
         ids = self.ids[np.repeat(self.first[at] - ends[:-1], counts) + np.arange(ends[-1])] if len(at) else np.empty(0, np.uint32)
-        return ids, ends[words.first]
+        first = ends[words.first]
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if whole.any():
+            own = [ids[begin:end] for begin, end in zip(first[:-1], first[1:])]
+            for i in np.flatnonzero(whole):
+                own[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids, first = np.concatenate(own), np.concatenate([[0], np.cumsum([len(x) for x in own])])
+        return ids, first
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, limit: int = 4096, end_id: int = 1) -> DataFrame:
