@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import exact_copies, near_copies, nearest, packing, passages, quality, secrets, source_mix, toxicity, url_rules
+from clickpulse.llm import (
+    exact_copies, languages, lexical, near_copies, nearest, packing, passages, phrases, quality, secrets, source_mix, toxicity, url_rules,
+)
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -81,3 +83,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of each document, at a similarity of 0.8 of its five-word shingles."""
     return near_copies.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language, of those that occur a hundred times."""
+    found = phrases.collocations(_table(spark, tables_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return lexical.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned without the quarter of the ids that is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = languages.identify(docs, languages.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
