@@ -45,6 +45,25 @@ def region_map(region_views: DataFrame, exclude: tuple[str, ...] = (GLOBAL_REGIO
     return region_views.where(~trimmed.isin(*exclude)).select("region", "views")
 
 
+def panels(counters: DataFrame, video_views: DataFrame, region_views: DataFrame) -> DataFrame:
+    """``panel, rank, label, value, share``: every entry of the dashboard, from one table of counters and the views in it.
+
+    Panels are ``clicks`` (total and latest interval), ``videos``, ``top_regions`` and
+    ``map``; ``rank`` is 0 where a panel has no order, and only ``top_regions`` has shares.
+    """
+    clicks = click_summary(counters).select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("label"), F.col(f"{name}_clicks").alias("value")) for name in ("total", "latest")]))
+    )
+    no_rank, no_share = F.lit(0).alias("rank"), F.lit(None).cast("double").alias("share")
+    entry = lambda rows, panel, rank, label, value, share: rows.select(F.lit(panel).alias("panel"), rank, F.col(label).cast("string").alias("label"), F.col(value).alias("value"), share)
+    return (
+        entry(clicks, "clicks", no_rank, "label", "value", no_share)
+        .unionByName(entry(video_leaderboard(video_views), "videos", "rank", "content_id", "views", no_share))
+        .unionByName(entry(top_regions_with_other(region_views), "top_regions", "rank", "region", "views", "share"))
+        .unionByName(entry(region_map(region_views), "map", no_rank, "region", "views", no_share))
+    )
+
+
 def click_summary(counters: DataFrame) -> DataFrame:
     """One row ``total_clicks, latest_clicks`` from a counter table (0 and 0 when empty)."""
     return counters.agg(

@@ -1,8 +1,9 @@
-"""Log-stream jobs run over a recorded line table: the table's files are consumed as a stream.
+"""The live log application over a recorded line table, and the reports read from what it publishes.
 
-Each job starts the streaming query with an ``availableNow`` trigger (consume
-everything present, then stop), under a fresh folder below the session's
-checkpoint root, and returns the published result read back as a table.
+The table's files are consumed as a stream (``availableNow``: everything present, then
+stop) below the session's checkpoint root.  All reports of a session over the same
+table share one run: each starts the stream again from its checkpoint, which reads
+only files that came since, and then reads the published tables.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from clickpulse.operators import dashboard
 from clickpulse.plans.log_reports import ip_lookup
 from clickpulse.session import new_run_dir
-from clickpulse.sources.readers import read_page_views
 from clickpulse.sources.schemas import ACCESS_LINES
 from clickpulse.sources.streams import file_table_stream
 from clickpulse.streaming import log_stream
+from clickpulse.streaming.log_stream import LogTables
+
+# Roots of this process's runs, by application, table and state of its files.
+_RUNS: dict[tuple, str] = {}
 
 
 def table_files(tables_dir: str, name: str) -> str:
@@ -24,93 +28,69 @@ def table_files(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_table_stream(spark, table_files(tables_dir, "access_lines"), ACCESS_LINES)
-
-
-def run_log_counters(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Consume the line table as a stream into the counter job; return the current totals."""
-    run_dir = run_dir or new_run_dir(spark, "log_counters")
-    query = log_stream.start_counters(
-        _lines(spark, tables_dir),
-        ip_lookup(spark, tables_dir),
-        run_dir,
-        f"{run_dir}/checkpoints",
-        trigger={"availableNow": True},
-    )
+def consume(records: DataFrame, ip_dim, root: str) -> LogTables:
+    """Run the log application over all records present; return its tables."""
+    query = log_stream.start_log_stream(records, ip_dim, root, f"{root}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return log_stream.current_totals(spark, f"{run_dir}/counters")
+    return LogTables(records.sparkSession, root)
+
+
+def run_log_stream(spark: SparkSession, tables_dir: str) -> LogTables:
+    """Consume the line table as a topic of one partition, whose offsets are the line ids."""
+    path = table_files(tables_dir, "access_lines")
+    files = spark.read.schema(ACCESS_LINES).parquet(path).agg(F.count("*"), F.max("_metadata.file_modification_time")).first()
+    root = _RUNS.setdefault((spark.sparkContext.applicationId, path, *files), new_run_dir(spark, "log_stream"))
+    lines = file_table_stream(spark, path, ACCESS_LINES)
+    records = lines.select(F.lit(0).alias("msg_partition"), F.col("line_id").alias("msg_offset"), "received_at", F.col("line").alias("value"))
+    return consume(records, ip_lookup(spark, tables_dir), root)
 
 
 def clean_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the line table as a stream into day-partitioned page views; return the written rows."""
-    run_dir = new_run_dir(spark, "clean_log_stream")
-    run = log_stream.start_cleaning(
-        _lines(spark, tables_dir),
-        ip_lookup(spark, tables_dir),
-        run_dir,
-        f"{run_dir}/checkpoints",
-        trigger={"availableNow": True},
-    )
-    run.await_done()
-    return read_page_views(spark, run.page_views_path).select(
-        "url", "content_type", "content_id", "bytes", "ip", "region", "time", "day"
-    )
+    """Day-partitioned page views of the continuous cleaning."""
+    return run_log_stream(spark, tables_dir).page_views()
 
 
 def rejected_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable lines reported by the continuous cleaning, one per distinct line id."""
-    run_dir = new_run_dir(spark, "clean_log_stream")
-    run = log_stream.start_cleaning(
-        _lines(spark, tables_dir),
-        ip_lookup(spark, tables_dir),
-        run_dir,
-        f"{run_dir}/checkpoints",
-        trigger={"availableNow": True},
-    )
-    run.await_done()
-    return spark.read.schema("line_id bigint, line string, reason string").parquet(run.rejected_path)
+    rejected = run_log_stream(spark, tables_dir).rejected_lines()
+    return rejected.select(F.col("msg_offset").alias("line_id"), "line", "reason")
 
 
 def log_stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_stream.counter_table(run_log_counters(spark, tables_dir))
-
-
-def _video_views(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("metric") == log_stream.VIDEO).select(
-        F.col("key").cast("long").alias("content_id"), F.col("value").alias("views")
-    )
-
-
-def _region_views(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("metric") == log_stream.REGION).select(F.col("key").alias("region"), F.col("value").alias("views"))
+    return log_stream.counter_table(run_log_stream(spark, tables_dir).totals())
 
 
 def running_video_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _video_views(run_log_counters(spark, tables_dir))
+    return log_stream.video_views(run_log_stream(spark, tables_dir).totals())
 
 
 def running_region_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _region_views(run_log_counters(spark, tables_dir))
+    return log_stream.region_views(run_log_stream(spark, tables_dir).totals())
 
 
 def clicks_per_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_stream.intervals(run_log_counters(spark, tables_dir))
+    return run_log_stream(spark, tables_dir).intervals()
 
 
 def click_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.click_summary(log_stream.counter_table(run_log_counters(spark, tables_dir)))
+    return dashboard.click_summary(log_stream_counters(spark, tables_dir))
 
 
 def video_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.video_leaderboard(_video_views(run_log_counters(spark, tables_dir)))
+    return dashboard.video_leaderboard(running_video_views(spark, tables_dir))
 
 
 def top_regions_with_other(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.top_regions_with_other(_region_views(run_log_counters(spark, tables_dir)))
+    return dashboard.top_regions_with_other(running_region_views(spark, tables_dir))
 
 
 def region_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.region_map(_region_views(run_log_counters(spark, tables_dir)))
+    return dashboard.region_map(running_region_views(spark, tables_dir))
+
+
+def dashboard_panels(tables: LogTables) -> DataFrame:
+    """Every panel of the live dashboard, from the counters that a run has published."""
+    totals = tables.totals()
+    return dashboard.panels(log_stream.counter_table(totals), log_stream.video_views(totals), log_stream.region_views(totals))

@@ -55,8 +55,12 @@ def file_table_stream(
 
 
 def file_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of finished text files under ``path`` as ``value``."""
+    """Stream the lines of finished text files under ``path``: ``received_at, value``.
+
+    Each file is read once.  ``\\n``, ``\\r`` and ``\\r\\n`` end a line; lines carry no ids, and
+    ``received_at`` is the time at which their file was finished.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path).select(F.col("_metadata.file_modification_time").alias("received_at"), "value")

@@ -1,15 +1,24 @@
-"""Streaming jobs over access-log lines: continuous cleaning and live dashboard counters.
-
-Input is a stream of ``line_id, received_at, line``.  A redelivered line is an
-exact copy (same ``line_id`` and ``received_at``) that arrives later, while
-originals arrive in ``received_at`` order.  Copies are removed by a
-de-duplication whose state is bounded by a watermark on ``received_at``: a copy
-arriving within the horizon is matched against the state, and a copy arriving
-after it is older than the watermark and dropped as late.  Originals are never
-late, because arrival order follows ``received_at``.
-
-Every job writes with a checkpoint, so a restarted query resumes after its
-last committed batch without losing or double-counting lines.
+"""The live log application: one streaming query cleans access-log records and feeds every live figure.
+
+Input is a stream of ``msg_partition, msg_offset, received_at, value``, as a topic
+delivers it, or of ``received_at, value`` from text files, whose lines carry no ids
+and all count.  Each micro-batch adds to tables below one root:
+
+* ``page_views`` (by ``day``) and ``rejected_lines``, the cleaned log;
+* ``counters``: current totals per video and region, of all page views, of the latest
+  interval and of every outcome of the cleaning;
+* ``intervals``: page views per interval of arrival time;
+* ``seen``: the ids of all records, by hour of arrival.
+
+A record that is delivered again is an exact copy, so it has the same hour of arrival
+and is found among the ids of that hour, however late it comes.  No state is kept
+elsewhere.  A batch that is replayed after a failure writes its own folders anew and
+reads only what earlier batches left, so it counts nothing twice.
+
+Counters are published in generations of ``GENERATION`` batches.  A generation starts
+with a table of all totals and goes on with the totals that each batch changed.
+Batches and readers need the newest generation only, so neither gets slower as the
+stream gets older.
 """
 
 from __future__ import annotations
@@ -22,223 +31,192 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import access_log
 from clickpulse.operators.geo import AddressLookup, geolocate
+from clickpulse.sources.folders import exists, finished, read_folders
+from clickpulse.sources.schemas import PAGE_VIEWS
 
 INTERVAL = "2 seconds"
+GENERATION = 100
 
-# Counter metrics kept by the dashboard job.
-VIDEO, REGION, TOTAL, INTERVAL_METRIC, LATEST = "video", "region", "total", "interval", "latest"
+# Metrics of the published counters; a counter table shows the newest interval as the latest.
+VIDEO, REGION, TOTAL, INTERVAL_METRIC, LATEST, OUTCOME = "video", "region", "total", "interval", "latest", "outcome"
+PAGE_VIEW, DROPPED, REJECTED = "page_view", "dropped", "rejected"
 
+COUNTERS = "metric string, key string, value bigint, batch_id bigint"
+INTERVALS = "window_start timestamp, clicks bigint"
+REJECTS = "msg_partition int, msg_offset bigint, received_at timestamp, line string, reason string"
+SEEN = "msg_partition int, msg_offset bigint, hour bigint, batch_id bigint"
 
-def first_deliveries(lines: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row for each ``line_id``, however late its first delivery comes.
 
-    The ids seen stay in the state store (RocksDB, on disk).  A ``horizon`` bounds
-    them, at the price of dropping lines that arrive further behind the newest.
-    """
-    if horizon is None:
-        return lines.dropDuplicates(["line_id"])
-    return lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+@dataclass(frozen=True)
+class LogTables:
+    """The tables of one run below its root."""
 
+    spark: SparkSession
+    root: str
 
-def clean_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, horizon: str | None = None) -> DataFrame:
-    """Clean, de-duplicated, geolocated page views of a line stream, with ``line_id`` and ``received_at``.
+    def page_views(self) -> DataFrame:
+        path = f"{self.root}/page_views"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], PAGE_VIEWS)
+        return self.spark.read.schema(PAGE_VIEWS).parquet(path).select(*access_log.PAGE_VIEW_COLUMNS)
 
-    Parsing and filtering come first, so the de-duplication state and its
-    shuffle carry only the narrow page-view columns, never the raw line.
-    """
-    parsed = access_log.parse_access_log(lines)
-    kept = parsed.where(F.col("reason").isNull()).select(
-        "line_id", "received_at", *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"]
-    )
-    unique = first_deliveries(kept, horizon)
-    located = geolocate(unique, ip_dim, "ip", "region")
-    return located.select("line_id", "received_at", *access_log.PAGE_VIEW_COLUMNS)
+    def rejected_lines(self) -> DataFrame:
+        """``msg_partition, msg_offset, received_at, line, reason`` of the lines that can't be cleaned."""
+        return self._all("rejected_lines", REJECTS).select("msg_partition", "msg_offset", "received_at", "line", "reason")
 
+    def intervals(self, interval: str = INTERVAL) -> DataFrame:
+        """``window_start, window_end, clicks`` of every interval with page views."""
+        clicks = self._all("intervals", INTERVALS).groupBy("window_start").agg(F.sum("clicks").alias("clicks"))
+        return clicks.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {interval}")).alias("window_end"), "clicks")
 
-def rejected_stream(lines: DataFrame, horizon: str | None = None) -> DataFrame:
-    """``line_id, line, reason`` of unusable lines, each reported once."""
-    parsed = access_log.parse_access_log(lines)
-    rejects = parsed.where(F.col("reason").isin(*access_log.REJECT_REASONS)).select("line_id", "received_at", "line", "reason")
-    unique = first_deliveries(rejects, horizon)
-    return unique.select("line_id", "line", "reason")
-
-
-@dataclass
-class CleaningRun:
-    """Handles and locations of a running cleaning job."""
-
-    page_views: StreamingQuery
-    rejected: StreamingQuery
-    page_views_path: str
-    rejected_path: str
-
-    def await_done(self, timeout: float | None = None) -> None:
-        for query in (self.page_views, self.rejected):
-            query.awaitTermination(timeout)
-            if query.exception() is not None:
-                raise query.exception()
-
-    def stop(self) -> None:
-        for query in (self.page_views, self.rejected):
-            query.stop()
-
-
-def start_cleaning(
-    lines: DataFrame,
-    ip_dim: DataFrame | AddressLookup,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    horizon: str | None = None,
-) -> CleaningRun:
-    """Start the continuous cleaning job.
-
-    Page views are appended to Parquet partitioned by ``day`` under
-    ``out_dir/page_views``; unusable lines to ``out_dir/rejected_lines``.  The
-    file sink commits each batch through its own log, so readers see whole
-    batches only and a replayed batch is written once.  ``trigger`` is passed
-    to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "2
-    seconds"}`` or ``{"availableNow": True}``).
-    """
-    trigger = trigger or {"processingTime": INTERVAL}
-    views_path = f"{out_dir}/page_views"
-    rejects_path = f"{out_dir}/rejected_lines"
-    views = (
-        clean_stream(lines, ip_dim, horizon)
-        .select(*access_log.PAGE_VIEW_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .option("path", views_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/page_views")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
-    rejects = (
-        rejected_stream(lines, horizon)
-        .writeStream.format("parquet")
-        .option("path", rejects_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/rejected_lines")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
-    return CleaningRun(views, rejects, views_path, rejects_path)
-
+    def totals(self) -> DataFrame:
+        """``metric, key, value``: the current total of every counter.
 
-def counter_rows(page_views: DataFrame, interval: str = INTERVAL) -> DataFrame:
-    """One ``(metric, key)`` row per counter a page view feeds.
+        Totals only grow and are published whole, so the largest is the current one.
+        """
+        return self._generation(self.newest_generation()).groupBy("metric", "key").agg(F.max("value").alias("value"))
 
-    Every page view counts once under ``total`` and once under its region;
-    videos (type exactly ``video``, id 0 included) under their id; and every
-    view under the epoch-aligned ``interval`` of its arrival time, keyed by
-    the interval start in microseconds.
-    """
-    interval_start = F.window("received_at", interval).start
-    entries = F.array(
-        F.struct(F.lit(TOTAL).alias("metric"), F.lit("").alias("key")),
-        F.struct(F.lit(REGION).alias("metric"), F.col("region").alias("key")),
-        F.struct(F.lit(INTERVAL_METRIC).alias("metric"), F.unix_micros(interval_start).cast("string").alias("key")),
-    )
-    video = F.struct(F.lit(VIDEO).alias("metric"), F.col("content_id").cast("string").alias("key"))
-    all_entries = F.when(F.col("content_type") == "video", F.array_append(entries, video)).otherwise(entries)
-    return page_views.select(F.inline(all_entries))
+    def newest_generation(self) -> int:
+        """Found by doubling and halving, as every generation up to the newest has a folder."""
+        started = lambda number: exists(self.spark, f"{self.root}/counters/generation={number}/batch_id=-1/_SUCCESS")
+        low, high = 0, 1
+        while started(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if started(middle) else (low, middle)
+        return low
 
+    def _all(self, name: str, schema: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        return read_folders(self.spark, schema, [path] if exists(self.spark, path) else [], path)
 
-def counters_stream(lines: DataFrame, ip_dim: DataFrame | AddressLookup, interval: str = INTERVAL, horizon: str | None = None) -> DataFrame:
-    """Running ``metric, key, value`` totals of every counter, from one line stream and one aggregate."""
-    views = clean_stream(lines, ip_dim, horizon)
-    return counter_rows(views, interval).groupBy("metric", "key").agg(F.count(F.lit(1)).alias("value"))
+    def _generation(self, number: int, before: int | None = None) -> DataFrame:
+        root = f"{self.root}/counters/generation={number}"
+        rows = read_folders(self.spark, COUNTERS, finished(self.spark, f"{root}/batch_id=*"), root)
+        return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
-def publish_totals(path: str):
-    """A ``foreachBatch`` writer that stores each batch's changed totals under its batch id.
+def clean_records(records: DataFrame) -> DataFrame:
+    """Parse records once: ids, arrival hour, page-view fields, ``outcome``, and ``line`` and ``reason`` where rejected.
 
-    Totals are absolute, and a batch id's folder is overwritten as a whole,
-    so writing the same batch twice changes nothing.  Errors propagate and
-    stop the query.
+    Copies within ``records`` are removed; they are exact, so whole rows are compared.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+    has_ids = "msg_offset" in records.columns
+    ids = [F.col(c) if has_ids else F.lit(None) for c in ("msg_partition", "msg_offset")]
+    lines = records.select(ids[0].cast("int").alias("msg_partition"), ids[1].cast("long").alias("msg_offset"), "received_at", F.col("value").alias("line"))
+    parsed = access_log.parse_access_log(lines)
+    outcome = F.when(F.col("reason").isNull(), PAGE_VIEW).when(F.col("reason") == access_log.DROPPED, DROPPED).otherwise(REJECTED)
+    kept = lambda column, kind: F.when(F.col("outcome") == kind, F.col(column)).alias(column)
+    rows = parsed.withColumn("outcome", outcome).select(
+        "msg_partition",
+        "msg_offset",
+        "received_at",
+        F.floor(F.unix_seconds("received_at") / 3600).cast("long").alias("hour"),
+        "outcome",
+        *[kept(c, PAGE_VIEW) for c in access_log.PAGE_VIEW_COLUMNS if c != "region"],
+        *[kept(c, REJECTED) for c in ("line", "reason")],
+    )
+    return rows.distinct() if has_ids else rows
 
 
-def write_counters(
-    counts: DataFrame,
-    target: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    output_mode: str = "update",
-) -> StreamingQuery:
-    """Publish a streaming aggregate of keyed counters after every batch.
+def counter_rows(rows: DataFrame, interval: str = INTERVAL) -> DataFrame:
+    """One ``(metric, key)`` row for each counter that a cleaned record feeds.
 
-    ``counts`` is a running aggregate (absolute totals per key).  Each batch's
-    changed totals are written under ``target/batch_id=<id>``, overwritten
-    whole, so a replayed batch changes nothing; state and progress live in
-    ``checkpoint_dir``.  A failing write fails the query.
+    Every record counts under its outcome.  A page view also counts in the total, under
+    its region and in the interval of its arrival (keyed by the start in
+    microseconds), and a video (type exactly ``video``, id 0 included) under its id.
     """
-    writer = counts.writeStream.outputMode(output_mode).foreachBatch(publish_totals(target))
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def start_counters(
-    lines: DataFrame,
-    ip_dim: DataFrame | AddressLookup,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    interval: str = INTERVAL,
-    horizon: str | None = None,
-) -> StreamingQuery:
-    """Start the dashboard counter job; totals are published under ``out_dir/counters``.
-
-    Runs every ``interval`` by default.  State lives in the checkpoint, so a
-    restart continues the totals instead of counting again.
+    entry = lambda metric, key: F.struct(F.lit(metric).alias("metric"), key.alias("key"))
+    start = F.unix_micros(F.window("received_at", interval).start).cast("string")
+    view = F.array(entry(TOTAL, F.lit("")), entry(REGION, F.col("region")), entry(INTERVAL_METRIC, start))
+    video = F.array(entry(VIDEO, F.col("content_id").cast("string")))
+    none = F.slice(view, 1, 0)
+    of_view = F.when(F.col("outcome") == PAGE_VIEW, view).otherwise(none)
+    of_video = F.when((F.col("outcome") == PAGE_VIEW) & (F.col("content_type") == "video"), video).otherwise(none)
+    return rows.select(F.inline(F.concat(F.array(entry(OUTCOME, F.col("outcome"))), of_view, of_video)))
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, root: str, ip_dim: AddressLookup, interval: str = INTERVAL) -> None:
+    """Clean one micro-batch and add it to the tables below ``root``."""
+    spark, tables = batch.sparkSession, LogTables(batch.sparkSession, root)
+    rows = parsed = clean_records(batch).persist()
+    if "msg_offset" in batch.columns and exists(spark, f"{root}/seen"):
+        hours = [r["hour"] for r in parsed.select("hour").distinct().collect()]  # one row for each hour of arrival
+        folders = [path for path in (f"{root}/seen/hour={hour}" for hour in hours) if exists(spark, path)]
+        seen = read_folders(spark, SEEN, folders, f"{root}/seen").where(F.col("batch_id") < batch_id)
+        rows = rows.join(seen.drop("batch_id"), ["hour", "msg_partition", "msg_offset"], "left_anti")
+    rows = geolocate(rows, ip_dim, "ip", "region").persist()
+    try:
+        own = F.lit(batch_id).cast("long").alias("batch_id")
+        by_day = rows.where(F.col("outcome") == PAGE_VIEW).select(*access_log.PAGE_VIEW_COLUMNS, own)
+        _replace(by_day.hint("rebalance", F.col("day")), f"{root}/page_views", "day", "batch_id")
+        rejects = rows.where(F.col("outcome") == REJECTED).select("msg_partition", "msg_offset", "received_at", "line", "reason")
+        rejects.write.mode("overwrite").parquet(f"{root}/rejected_lines/batch_id={batch_id}")
+
+        added = counter_rows(rows, interval).groupBy("metric", "key").agg(F.count("*").alias("value")).persist()
+        starts = added.where(F.col("metric") == INTERVAL_METRIC).select(F.timestamp_micros(F.col("key").cast("long")).alias("window_start"), F.col("value").alias("clicks"))
+        starts.write.mode("overwrite").parquet(f"{root}/intervals/batch_id={batch_id}")
+        _publish(tables, added, batch_id)
+        added.unpersist()
+        if "msg_offset" in batch.columns:
+            ids = rows.select("msg_partition", "msg_offset", "hour", own)
+            _replace(ids.hint("rebalance", F.col("hour")), f"{root}/seen", "hour", "batch_id")
+    finally:
+        rows.unpersist()
+        parsed.unpersist()
+
+
+def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows`` by partition; a replayed batch replaces its own partitions and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def _publish(tables: LogTables, added: DataFrame, batch_id: int) -> None:
+    """Publish the new totals of all counters in ``added``; the first batch of a generation publishes all totals before."""
+    number = batch_id // GENERATION
+    root = f"{tables.root}/counters/generation={number}"
+    if number and not exists(tables.spark, f"{root}/batch_id=-1/_SUCCESS"):
+        totals = tables._generation(number - 1).groupBy("metric", "key").agg(F.max("value").alias("value")).persist()
+        is_interval = F.col("metric") == INTERVAL_METRIC
+        newest = totals.where(is_interval).agg(F.max(F.col("key").cast("long")).cast("string")).first()[0]
+        totals.where(~is_interval | (F.col("key") == newest)).write.mode("overwrite").parquet(f"{root}/batch_id=-1")
+        totals.unpersist()
+    before = tables._generation(number, before=batch_id).groupBy("metric", "key").agg(F.max("value").alias("before"))
+    changed = added.join(before, ["metric", "key"], "left").select("metric", "key", (F.col("value") + F.coalesce("before", F.lit(0))).alias("value"))
+    changed.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def start_log_stream(records: DataFrame, ip_dim: AddressLookup, root: str, checkpoint_dir: str, trigger: dict | None = None, interval: str = INTERVAL) -> StreamingQuery:
+    """Start the application over a stream of records; its tables go below ``root``.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``; by default a batch starts every
+    ``interval``.  A restart with the same folders goes on after the last finished batch.
+    Errors in a batch stop the query.
     """
-    trigger = trigger or {"processingTime": interval}
-    return write_counters(
-        counters_stream(lines, ip_dim, interval, horizon),
-        f"{out_dir}/counters",
-        f"{checkpoint_dir}/counters",
-        trigger,
+    return (
+        records.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root, ip_dim, interval))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**(trigger or {"processingTime": interval}))
+        .start()
     )
 
 
-def current_totals(spark: SparkSession, counters_path: str) -> DataFrame:
-    """``metric, key, value``: the latest published total of every counter.
+def counter_table(totals: DataFrame) -> DataFrame:
+    """``metric, key, value`` with ``video``, ``region``, ``total`` and ``latest`` rows.
 
-    Totals only grow, and each batch publishes absolute values, so the
-    current value of a counter is its largest published one.
+    ``latest`` is the count of the most recent interval that holds any page view.
     """
-    published = spark.read.parquet(counters_path)
-    return published.groupBy("metric", "key").agg(F.max("value").alias("value"))
-
+    kept = totals.where(F.col("metric").isin(VIDEO, REGION, TOTAL))
+    latest = totals.where(F.col("metric") == INTERVAL_METRIC).agg(F.max_by("value", F.col("key").cast("long")).alias("value"))
+    return kept.unionByName(latest.where(F.col("value").isNotNull()).select(F.lit(LATEST).alias("metric"), F.lit("").alias("key"), "value"))
 
-def intervals(totals: DataFrame, interval: str = INTERVAL) -> DataFrame:
-    """``window_start, window_end, clicks`` from the interval counters."""
-    start = F.timestamp_micros(F.col("key").cast("long"))
-    return totals.where(F.col("metric") == INTERVAL_METRIC).select(
-        start.alias("window_start"),
-        (start + F.expr(f"INTERVAL {interval}")).alias("window_end"),
-        F.col("value").alias("clicks"),
-    )
 
+def video_views(totals: DataFrame) -> DataFrame:
+    """``content_id, views`` of every video."""
+    return totals.where(F.col("metric") == VIDEO).select(F.col("key").cast("long").alias("content_id"), F.col("value").alias("views"))
 
-def counter_table(totals: DataFrame) -> DataFrame:
-    """``metric, key, value`` with ``video``, ``region``, ``total`` and ``latest`` rows.
 
-    ``latest`` is the count of the most recent interval that holds any page
-    view.  The interval rows are reduced with a plain aggregate, so no data
-    reaches the driver.
-    """
-    kept = totals.where(F.col("metric").isin(VIDEO, REGION, TOTAL))
-    latest = totals.where(F.col("metric") == INTERVAL_METRIC).agg(
-        F.max_by("value", F.col("key").cast("long")).alias("value")
-    )
-    latest_row = latest.where(F.col("value").isNotNull()).select(F.lit(LATEST).alias("metric"), F.lit("").alias("key"), "value")
-    return kept.unionByName(latest_row)
+def region_views(totals: DataFrame) -> DataFrame:
+    """``region, views`` of every region."""
+    return totals.where(F.col("metric") == REGION).select(F.col("key").alias("region"), F.col("value").alias("views"))

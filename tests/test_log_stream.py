@@ -1,9 +1,10 @@
-"""Log streams: the streamed result equals the batch cleaning, also across a restart with redelivered lines."""
+"""Log streams: the streamed result equals the batch cleaning, also across restarts, replays and late deliveries."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import duckdb
 import pytest
@@ -14,87 +15,111 @@ from clickpulse.operators import dashboard
 from clickpulse.plans import log_reports as lr
 from clickpulse.plans import log_stream_reports as ls
 from clickpulse.sources.schemas import ACCESS_LINES
-from clickpulse.sources.streams import file_table_stream
+from clickpulse.sources.streams import file_lines, file_table_stream
 from clickpulse.streaming import log_stream
 
 
-def _write_part(tables_dir: str, where: str, path: str) -> None:
-    duckdb.sql(
-        f"COPY (SELECT * FROM read_parquet('{tables_dir}/access_lines.parquet') WHERE {where} ORDER BY line_id) "
-        f"TO '{path}' (FORMAT PARQUET)"
-    )
-
-
 @pytest.fixture(scope="module")
-def split_source(odd_dir, tmp_path_factory):
-    """The odd line table as two arrival files; the second also redelivers early lines."""
-    base = tmp_path_factory.mktemp("lines")
-    median = duckdb.sql(f"SELECT median(line_id)::BIGINT FROM read_parquet('{odd_dir}/access_lines.parquet')").fetchall()[0][0]
-    first = str(base / "part-0.parquet")
-    second_staged = str(base / "staged-1.parquet")
-    _write_part(odd_dir, f"line_id <= {median}", first)
-    duckdb.sql(
-        f"COPY (SELECT * FROM (SELECT * FROM read_parquet('{odd_dir}/access_lines.parquet') WHERE line_id > {median} "
-        f"UNION ALL SELECT * FROM read_parquet('{odd_dir}/access_lines.parquet') WHERE line_id <= {median} AND line_id % 7 = 0) "
-        f"ORDER BY line_id) TO '{second_staged}' (FORMAT PARQUET)"
-    )
-    return base, first, second_staged
+def arrivals(odd_dir, tmp_path_factory):
+    """The odd line table as five arrival files: lines by id, with every ninth one held back or delivered again in the last."""
+    base, table = tmp_path_factory.mktemp("lines"), f"read_parquet('{odd_dir}/access_lines.parquet')"
+    deal = f"CREATE TABLE dealt AS SELECT *, ntile(4) OVER (ORDER BY line_id) AS part FROM (SELECT DISTINCT * FROM {table})"
+    con = duckdb.connect()
+    con.execute(deal)
+    held_back, again = "line_id % 9 = 0", "line_id % 9 = 1"
+    wanted = [*(f"part = {part} AND NOT {held_back}" for part in range(1, 5)), f"{held_back} OR {again}"]
+    for number, where in enumerate(wanted):
+        con.execute(f"COPY (SELECT line_id, received_at, line FROM dealt WHERE {where}) TO '{base}/{number}.parquet' (FORMAT PARQUET)")
+    return [f"{base}/{number}.parquet" for number in range(len(wanted))]
 
 
 def _expected_views(spark, tables_dir):
     return lr.clean_page_views(spark, tables_dir)
 
 
-def test_counters_survive_restart(spark, odd_dir, split_source, tmp_path):
-    base, _, second_staged = split_source
-    source = base / "source"
-    source.mkdir()
-    os.link(split_source[1], source / "part-0.parquet")
-    dim = lr.ip_dimension(spark, odd_dir)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-
-    def run():
-        lines = file_table_stream(spark, str(source), ACCESS_LINES)
-        q = log_stream.start_counters(lines, dim, out, ckpt, trigger={"availableNow": True})
-        q.awaitTermination()
-        assert q.exception() is None
-
-    run()
-    os.link(second_staged, source / "part-1.parquet")
-    run()
-    # Running the finished query again reads nothing new and changes nothing.
-    run()
-    totals = log_stream.current_totals(spark, f"{out}/counters")
-    views = _expected_views(spark, odd_dir)
-    expected_regions = views.groupBy("region").count().collect()
-    got_regions = totals.where(F.col("metric") == "region").select("key", "value").collect()
-    assert rows_of(tuple(r) for r in got_regions) == rows_of(tuple(r) for r in expected_regions)
-    expected_videos = views.where(F.col("content_type") == "video").groupBy("content_id").count().collect()
-    got_videos = totals.where(F.col("metric") == "video").select(F.col("key").cast("long"), "value").collect()
-    assert rows_of(tuple(r) for r in got_videos) == rows_of(tuple(r) for r in expected_videos)
-    total = totals.where(F.col("metric") == "total").first()["value"]
-    assert total == views.count()
-
-
-def test_counter_table_and_dashboard_views(spark, small_dir):
-    totals = ls.run_log_counters(spark, small_dir)
-    views = _expected_views(spark, small_dir)
-    table = {(r["metric"], r["key"]): r["value"] for r in log_stream.counter_table(totals).collect()}
-    assert table[("total", "")] == views.count()
-    per_interval = (
-        views.groupBy(F.window("received_at", "2 seconds").start.alias("s")).count().orderBy(F.desc("s")).first()
-    )
-    assert table[("latest", "")] == per_interval["count"]
-    summary = dashboard.click_summary(log_stream.counter_table(totals)).first()
-    assert (summary["total_clicks"], summary["latest_clicks"]) == (views.count(), per_interval["count"])
-    intervals = log_stream.intervals(totals)
-    assert intervals.agg(F.sum("clicks")).first()[0] == views.count()
-
-
-def test_clean_log_stream_equals_batch(spark, odd_dir):
-    got = ls.clean_log_stream(spark, odd_dir)
-    expected = _expected_views(spark, odd_dir).drop("line_id", "received_at")
-    assert rows_of(tuple(r) for r in got.collect()) == rows_of(tuple(r) for r in expected.collect())
+def _as_records(lines):
+    return lines.select(F.lit(0).alias("msg_partition"), F.col("line_id").alias("msg_offset"), "received_at", F.col("line").alias("value"))
+
+
+def _rows(df):
+    return rows_of(tuple(r) for r in df.collect())
+
+
+def _check(spark, tables, odd_dir):
+    """All published tables agree with the batch cleaning."""
+    views = _expected_views(spark, odd_dir).persist()
+    assert _rows(tables.page_views()) == _rows(views.drop("line_id", "received_at"))
+    assert _rows(tables.rejected_lines().select("msg_offset", "line", "reason")) == _rows(lr.rejected_log_lines(spark, odd_dir))
+    totals = tables.totals()
+    assert _rows(log_stream.region_views(totals)) == _rows(views.groupBy("region").count())
+    assert _rows(log_stream.video_views(totals)) == _rows(views.where("content_type = 'video'").groupBy("content_id").count())
+    starts = views.groupBy(F.window("received_at", "2 seconds").start.alias("s")).count()
+    assert _rows(tables.intervals().select("window_start", "clicks")) == _rows(starts)
+    counted = {(r["metric"], r["key"]): r["value"] for r in log_stream.counter_table(totals).collect()}
+    assert counted["total", ""] == views.count() and counted["latest", ""] == starts.orderBy(F.desc("s")).first()["count"]
+    outcomes = {r["key"]: r["value"] for r in totals.where("metric = 'outcome'").collect()}
+    assert outcomes["page_view"] == counted["total", ""] and sum(outcomes.values()) == spark.read.parquet(f"{odd_dir}/access_lines.parquet").distinct().count()
+
+
+def test_restarts_late_lines_and_generations(spark, odd_dir, arrivals, tmp_path, monkeypatch):
+    """Two batches a generation, a restart for each file: the last brings lines that are days late and copies as old."""
+    monkeypatch.setattr(log_stream, "GENERATION", 2)
+    (tmp_path / "source").mkdir()
+    for number, path in enumerate(arrivals):
+        os.link(path, tmp_path / "source" / f"{number}.parquet")
+        tables = ls.consume(_as_records(file_table_stream(spark, str(tmp_path / "source"), ACCESS_LINES)), lr.ip_lookup(spark, odd_dir), str(tmp_path / "out"))
+    assert tables.newest_generation() == 2
+    _check(spark, tables, odd_dir)
+    # A generation starts with all totals, but with the newest interval alone.
+    assert spark.read.parquet(f"{tmp_path}/out/counters/generation=2/batch_id=-1").where("metric = 'interval'").count() == 1
+
+
+def test_replayed_batch_counts_once(spark, odd_dir, arrivals, tmp_path):
+    batches = [_as_records(spark.read.schema(ACCESS_LINES).parquet(path)) for path in arrivals]
+    for number, batch in enumerate(batches):
+        for _ in range(2):
+            log_stream.ingest_batch(batch, number, str(tmp_path), lr.ip_lookup(spark, odd_dir))
+    _check(spark, log_stream.LogTables(spark, str(tmp_path)), odd_dir)
+
+
+def test_text_files(spark, odd_dir, tmp_path):
+    """Made-up log lines without ids: equal ones both count, line breaks of any kind end a line, and files are read once."""
+    view = '9.9.9.9 - - [07/Mar/2026:10:11:12 +0800] "GET /x HTTP/1.1" 200 17 "h" "http://www.coursehub.example/video/5" - "a"'
+    (tmp_path / "logs").mkdir()
+
+    def consume():
+        return ls.consume(file_lines(spark, str(tmp_path / "logs"), 1), lr.ip_lookup(spark, odd_dir), str(tmp_path / "out"))
+
+    assert consume().page_views().collect() == []
+    (tmp_path / "logs" / "a.log").write_bytes(f"{view}\n{view}\r\nshort\r{view.replace('9.9.9.9', '10.100.0.1')}\n".encode())
+    assert consume().page_views().count() == 2
+    (tmp_path / "logs" / "b.log").write_bytes(f"\n{view}".encode())
+    (tmp_path / "logs" / "c.log").write_bytes(b"")
+    tables = consume()
+    row = ('"http://www.coursehub.example/video/5"', "video", 5, 17, "9.9.9.9", "未知", "10:11:12", dt.date(2026, 3, 7))
+    assert [tuple(r) for r in tables.page_views().collect()] == [row] * 3
+    assert sorted(r["line"] for r in tables.rejected_lines().collect()) == ["", "short"]
+    assert {r["key"]: r["value"] for r in tables.totals().where("metric = 'outcome'").collect()} == {"page_view": 3, "rejected": 2, "dropped": 1}
+
+
+def test_new_files_join_the_sessions_run(spark, odd_dir, arrivals, tmp_path):
+    for name in ("ip_ranges", "region_codes"):
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    os.link(arrivals[0], tmp_path / "access_lines.parquet")
+    first = ls.run_log_stream(spark, str(tmp_path))
+    assert ls.run_log_stream(spark, str(tmp_path)).root == first.root
+    assert first.page_views().count() == _expected_views(spark, str(tmp_path)).count()
+
+
+def test_dashboard_panels(spark, odd_dir):
+    rows = ls.dashboard_panels(ls.run_log_stream(spark, odd_dir)).collect()
+    by_panel = {name: [tuple(r)[1:] for r in rows if r["panel"] == name] for name in ("clicks", "videos", "top_regions", "map")}
+    summary = ls.click_summary(spark, odd_dir).first()
+    assert sorted(by_panel["clicks"]) == [(0, "latest", summary["latest_clicks"], None), (0, "total", summary["total_clicks"], None)]
+    assert by_panel["videos"] == [(r["rank"], str(r["content_id"]), r["views"], None) for r in ls.video_leaderboard(spark, odd_dir).collect()]
+    assert by_panel["top_regions"] == [tuple(r) for r in ls.top_regions_with_other(spark, odd_dir).collect()]
+    assert sorted(by_panel["map"]) == sorted((0, r["region"], r["views"], None) for r in ls.region_map(spark, odd_dir).collect())
+    assert sum(r[2] for r in by_panel["top_regions"]) == summary["total_clicks"]
 
 
 def test_dashboard_edges(spark):
@@ -114,35 +139,6 @@ def test_dashboard_edges(spark):
     assert [tuple(r) for r in dashboard.top_regions_with_other(no_regions).collect()] == [(7, "其它", 0, None)]
 
 
-def test_rejected_log_stream_equals_batch(spark, odd_dir):
-    got = ls.rejected_log_stream(spark, odd_dir)
-    expected = lr.rejected_log_lines(spark, odd_dir)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
-def test_cleaning_survives_restart(spark, odd_dir, split_source, tmp_path):
-    base, first, second_staged = split_source
-    source = tmp_path / "source"
-    source.mkdir()
-    os.link(first, source / "part-0.parquet")
-    lookup = lr.ip_lookup(spark, odd_dir)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-
-    def run():
-        lines = file_table_stream(spark, str(source), ACCESS_LINES)
-        log_stream.start_cleaning(lines, lookup, out, ckpt, trigger={"availableNow": True}).await_done()
-
-    run()
-    os.link(second_staged, source / "part-1.parquet")
-    run()
-    run()
-    views = spark.read.parquet(f"{out}/page_views").select(*[c for c in _expected_views(spark, odd_dir).columns if c not in ("line_id", "received_at")])
-    expected = _expected_views(spark, odd_dir).drop("line_id", "received_at")
-    assert rows_of(tuple(r) for r in views.collect()) == rows_of(tuple(r) for r in expected.collect())
-    rejects = spark.read.parquet(f"{out}/rejected_lines").collect()
-    assert sorted(tuple(r) for r in rejects) == sorted(tuple(r) for r in lr.rejected_log_lines(spark, odd_dir).collect())
-
-
 def test_dashboard_views_match_python(spark, small_dir):
     rows = _expected_views(spark, small_dir).collect()
     videos, regions, intervals = {}, {}, {}

@@ -72,13 +72,25 @@ def test_file_lines_stream(spark, tmp_path):
 
 
 def test_kafka_source_options(spark):
-    # Building the reader needs no broker; starting it needs the Kafka connector.
-    try:
-        df = streams.kafka_lines(spark, "localhost:9092", "behaviour", starting="earliest")
-    except Exception as error:
-        assert "kafka" in str(error).lower()
-    else:
-        assert df.columns == ["msg_partition", "msg_offset", "received_at", "value"]
+    """The options given to the reader, and the columns made of a topic's rows; no broker is needed."""
+    topic = "partition int, offset long, timestamp timestamp, key binary, value binary, topic string"
+    given = {}
+
+    class Reader:
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, key, value):
+            given[key] = value
+            return self
+
+        def load(self):
+            return spark.createDataFrame([(2, 7, None, None, bytearray("é 1".encode()), "logs")], topic)
+
+    session = type("Session", (), {"readStream": Reader()})()
+    df = streams.kafka_lines(session, "broker:9092", "logs", starting="earliest", options={"maxOffsetsPerTrigger": "5"})
+    assert given == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "logs", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
+    assert [(c, tuple(df.first())[i]) for i, c in enumerate(df.columns)] == [("msg_partition", 2), ("msg_offset", 7), ("received_at", None), ("value", "é 1")]
 
 
 def test_command_line_jobs_and_preview(spark, small_dir, capsys):
