@@ -69,6 +69,9 @@ def rule_shares(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
     edges = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     letters, last = _LETTER[words.data], words.data[words.ends - 1]
     word_bytes, every = words.ends - words.starts, np.ones(len(words.starts), bool)
+    # Characters of three bytes or more: scripts without blanks between words, or with many bytes in each word.
+    wide = np.concatenate([[0], np.cumsum(words.data >= 0xE0)])
+    wide = wide[words.ends] > wide[words.starts]
     by_word = lambda flags: _share(flags, every, words.first)
     return (
         _share(_UPPER[words.data], letters, edges),
@@ -76,7 +79,7 @@ def rule_shares(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
         by_word(last == ord("!")),
         by_word(_MARK[last] & (word_bytes == 1)),
         _share(_DIGIT[words.data], np.ones(len(words.data), bool), edges),
-        by_word(word_bytes > 30),
+        by_word((word_bytes > 30) & ~wide),
         by_word(np.diff(word_hashes(words), prepend=np.uint64(0)) == 0),
     )
 
@@ -91,29 +94,38 @@ def rule_votes(texts: pa.Array) -> list[str]:
     return ["".join(row) for row in votes]
 
 
-def label_model(patterns: dict[str, int], rounds: int = 100, trust: float = 50) -> dict[str, float]:
+def label_model(patterns: dict[str, int], rounds: int = 100, accuracy: float = 0.9) -> dict[str, float]:
     """The probability that texts of each vote pattern are good, by expectation-maximisation.
 
-    Rules are taken to vote independently given the class.  Most find only one
-    kind of bad text, so the first guess calls a pattern bad if any rule does,
-    and a rule's bad votes are taken to be at least ``trust`` times as frequent
-    among bad texts.  Smoothing keeps every estimate off 0 and 1.
+    Rules find different kinds of bad text, so beside the good texts there is one kind
+    for each rule, and rules vote independently only within a kind.  How often each
+    rule votes how on each kind is estimated, within what makes it that rule's kind:
+    it calls at least ``accuracy`` of its kind bad, and at least ``accuracy`` of what it
+    calls bad isn't good.  Smoothing keeps every estimate off 0 and 1.
     """
     keys = sorted(patterns)
     if not keys:
         return {}
     counts = np.array([patterns[k] for k in keys], float)
     votes = np.array([[(GOOD + BAD + ABSTAIN).index(v) for v in k] for k in keys])
-    good = np.where((votes == 1).any(axis=1), 0.1, 0.9)
+    bad = votes == 1
+    blamed = np.where(bad.any(axis=1, keepdims=True), 0.9 * bad / np.maximum(bad.sum(axis=1, keepdims=True), 1), 0.1 / len(RULES))
+    kinds = np.column_stack([1 - blamed.sum(axis=1), blamed])  # good texts first, then the kind of each rule
     for _ in range(rounds):
-        log_odds = np.log((counts @ good + 1) / (counts @ (1 - good) + 1)) * np.ones(len(keys))
-        for rule in votes.T:
-            in_good, in_bad = (np.bincount(rule, counts * of, 3) + 0.1 for of in (good, 1 - good))
-            ratio = (in_good / in_good.sum()) / (in_bad / in_bad.sum())
-            ratio[1] = min(ratio[1], 1 / trust)
-            log_odds += np.log(ratio)[rule]
-        good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-    return dict(zip(keys, good.tolist()))
+        mass = counts @ kinds + 1
+        odds = np.log(mass) * np.ones_like(kinds)
+        for own, rule in enumerate(votes.T, 1):
+            seen = np.array([np.bincount(rule, counts * kind, 3) for kind in kinds.T]) + 0.1
+            seen /= seen.sum(axis=1, keepdims=True)
+            found = max(seen[own, 1], accuracy)
+            false_alarms = min(seen[0, 1], (1 - accuracy) / accuracy * found * mass[own] / mass[0])
+            for kind, share in ((own, found), (0, false_alarms)):
+                seen[kind] *= (1 - share) / (1 - seen[kind, 1])
+                seen[kind, 1] = share
+            odds += np.log(seen[:, rule]).T
+        kinds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        kinds /= kinds.sum(axis=1, keepdims=True)
+    return dict(zip(keys, kinds[:, 0].tolist()))
 
 
 @dataclass
