@@ -10,14 +10,15 @@ the sample, which lie further apart there than in the full table.
 
 All vectors are indexed, in blocks of bounded size, and every block of queries
 meets every block of vectors.  Vectors that are null, zero, or hold null or
-non-finite components take no part, nor do those whose length differs from the
-most common one.  Repeated rows count once.  An empty table gives an empty
+non-finite components take no part; the others are compared with those of their own
+length, each length with its own codes.  Repeated rows count once.  An empty table gives an empty
 result, and other columns don't matter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,10 +125,17 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, sample_rows:
     spark = vectors.sparkSession
     usable = vectors.where(_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     rows = usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks")).distinct()
-    width = rows.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = stored(rows.where(F.size("embedding") == width["width"]), "vectors")
+    rows = stored(rows.withColumn("width", F.size("embedding")), "vectors")
+    widths = [r["width"] for r in rows.select("width").distinct().orderBy("width").collect()]
+    found = [_found(rows.where(F.col("width") == width).drop("width"), count, sample_rows, coverage) for width in widths]
+    every = reduce(DataFrame.unionByName, found, spark.createDataFrame([], FOUND))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return every.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def _found(rows: DataFrame, count: int, sample_rows: int, coverage: float) -> DataFrame:
+    """``query_id, vec_id, score``: the nearest vectors that each block holds, of ``rows`` (``vec_id, embedding, asks``) of one length."""
+    spark = rows.sparkSession
     coder = learn(_matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()), count, coverage)
     shared = spark.sparkContext.broadcast(coder)
     asked = rows.where("asks")
@@ -149,6 +157,4 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, sample_rows:
     questions = asked.select("vec_id", "embedding", place(query_blocks).alias("query_block"), every(blocks).alias("block"))
     answers = rows.select("vec_id", "embedding", place(blocks).alias("block"), every(query_blocks).alias("query_block"))
     keys = ("query_block", "block")
-    found = questions.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(search, FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return questions.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(search, FOUND)
