@@ -23,10 +23,11 @@ from clickpulse.plans import (
     log_stream_reports,
     message_reports,
     message_stream_reports,
+    shopper_reports,
 )
 from clickpulse.session import build_session
 
-_PLAN_MODULES = (behavior_reports, message_reports, message_stream_reports, log_reports, log_stream_reports)
+_PLAN_MODULES = (behavior_reports, message_reports, message_stream_reports, log_reports, log_stream_reports, shopper_reports)
 
 
 def jobs() -> dict[str, object]:

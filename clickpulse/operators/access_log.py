@@ -107,6 +107,25 @@ def parse_access_log(
     )
 
 
+def request_errors_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTERNAL_IPS) -> DataFrame:
+    """``day, path, requests, client_errors, server_errors, server_error_share`` of every path without its query.
+
+    Counts each ``line_id`` once, if the line has 12 tokens, an outside address, a valid
+    time and a status of three digits.
+    """
+    tokens = F.split("line", " ", 12)  # 240 KB lines aren't split further than needed
+    token = lambda number: F.get("_tokens", F.lit(number))
+    day, _ = log_time(F.concat_ws(" ", token(3), token(4)))
+    status = F.when(token(8).rlike(r"^[0-9]{3}\z"), F.substr(token(8), F.lit(1), F.lit(1)))
+    usable = (F.size("_tokens") >= MIN_TOKENS) & ~token(0).isin(*internal_ips)
+    fields = lines.select("line_id", tokens.alias("_tokens")).where(usable)
+    fields = fields.select("line_id", day.alias("day"), F.substring_index(token(6), "?", 1).alias("path"), status.alias("status")).distinct()
+    requests, server = F.count("*"), F.count_if(F.col("status") == "5")
+    return fields.where(F.col("day").isNotNull() & F.col("status").isNotNull()).groupBy("day", "path").agg(
+        requests.alias("requests"), F.count_if(F.col("status") == "4").alias("client_errors"), server.alias("server_errors"), (server / requests).alias("server_error_share")
+    )
+
+
 PAGE_VIEW_COLUMNS = ("url", "content_type", "content_id", "bytes", "ip", "region", "time", "day")
 
 

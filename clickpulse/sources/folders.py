@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.session import new_run_dir
+
 
 def _hadoop(spark: SparkSession, path: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,3 +28,14 @@ def read_folders(spark: SparkSession, schema: str, folders: list[str], root: str
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the session's checkpoint folder and read it back.
+
+    What follows starts from files that survive the loss of an executor, and Spark
+    knows their size when it plans joins.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
