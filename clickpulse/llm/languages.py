@@ -140,7 +140,7 @@ def fit(docs: DataFrame, terms: int = 1_000_000, languages: int = 500) -> Model:
     """Learn from all rows of ``docs`` (``text, lang``) that name a language.
 
     The model keeps the commonest ``languages`` and, shared out evenly among them and
-    the lengths, the ``terms`` commonest terms.
+    the lengths, the ``terms`` commonest terms; of equally common ones, all or none.
     """
     counts = stored(term_counts(docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")), "language-terms")
     totals = counts.groupBy("lang").pivot("length", list(range(LONGEST_PIECE + 1))).agg(F.sum("times")).na.fill(0)
@@ -148,8 +148,11 @@ def fit(docs: DataFrame, terms: int = 1_000_000, languages: int = 500) -> Model:
     langs = sorted(r["lang"] for r in totals)
     total = np.array([r[1:] for r in sorted(totals, key=lambda r: r["lang"])], float).reshape(len(langs), LONGEST_PIECE + 1).T
     each = terms // max((LONGEST_PIECE + 1) * len(langs), 1)
-    rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("times"), "term"))
-    kept = counts.where(F.col("lang").isin(langs)).withColumn("rank", rank).where(F.col("rank") <= each).drop("rank").toArrow()
+    # How many terms occur how often: a short table, which tells from where on they fit.
+    grouped = counts.where(F.col("lang").isin(langs)).groupBy("lang", "length", "times").agg(F.count("*").alias("terms"))
+    so_far = F.sum("terms").over(Window.partitionBy("lang", "length").orderBy(F.desc("times")))
+    cuts = grouped.withColumn("terms", so_far).where(F.col("terms") <= each).groupBy("lang", "length").agg(F.min("times").alias("least"))
+    kept = counts.join(stored(cuts, "commonest-terms"), ["lang", "length"]).where("times >= least").toArrow()
 
     length, term, times = (kept[c].to_numpy() for c in ("length", "term", "times"))
     lang = np.searchsorted(np.array(langs, object), kept["lang"].to_numpy()) if langs else np.empty(0, np.int64)
