@@ -204,7 +204,7 @@ def collocations(docs: DataFrame, least: int = 100, per_lang: int = 2000, parts:
     cuts = cuts.select("lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("left"), joined(F.col("k") + 1, size).alias("right"))
     for side, times in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("times").alias(times)), ["lang", side])
-    totals = counts.where("phrase = ''").select("lang", F.col("times").alias("n"))
+    totals = stored(counts.where("phrase = ''").select("lang", F.col("times").alias("n")), "language-sizes")
     # Products pass 64 bits; decimals hold them for up to 10^17 words.
     score = F.expr("(CAST(a AS DECIMAL(17,0)) * CAST(n AS DECIMAL(17,0)) * 1000BD) div (CAST(l AS DECIMAL(17,0)) * CAST(r AS DECIMAL(17,0)))")
     scored = cuts.join(totals, "lang").withColumn("score", score)
