@@ -31,8 +31,8 @@ REJECT_REASONS = (SHORT, BAD_TIME, BAD_BYTES, BAD_ID)
 
 
 def extract_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_tokens`` (single-space split, empty tokens kept) and the raw fields of interest."""
-    tokens = F.split(F.col(line_col), " ", -1)
+    """Add the raw fields of interest, split at single spaces (empty tokens kept), and how many tokens there are, up to one more than needed."""
+    tokens = F.split(F.col(line_col), " ", MIN_TOKENS + 1)
     return lines.select(
         "*",
         F.size(tokens).alias("_n_tokens"),
@@ -129,11 +129,21 @@ def request_errors_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTER
 PAGE_VIEW_COLUMNS = ("url", "content_type", "content_id", "bytes", "ip", "region", "time", "day")
 
 
+def pick(parsed: DataFrame, condition: Column, *columns: str | Column) -> DataFrame:
+    """``columns`` of the parsed lines that satisfy ``condition``.
+
+    A filter would be moved below the parse and repeat all of it; unnesting an array
+    of one row or none is not.
+    """
+    row = F.array(F.struct(*columns))
+    return parsed.select(F.inline(F.when(condition, row).otherwise(F.slice(row, 1, 0))))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """``line_id, line, reason`` of lines that cannot be cleaned (dropped lines are not errors)."""
-    return parsed.where(F.col("reason").isin(*REJECT_REASONS)).select("line_id", "line", "reason")
+    return pick(parsed, F.col("reason").isin(*REJECT_REASONS), "line_id", "line", "reason")
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: redelivered copies of a line are exact, so any copy may stay."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``: redelivered copies of a line are exact, so whole rows are compared, without sorting."""
+    return lines.distinct()

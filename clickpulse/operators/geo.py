@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.ipv4 import BUCKET_BITS, bucket_of, ipv4_to_number
 from clickpulse.session import ensure_context_checkpoint_dir
+from clickpulse.sources.folders import stored
 
 UNKNOWN_REGION = "未知"  # label of an address with no known region
 
@@ -129,7 +130,8 @@ def build_ip_dim(ip_ranges: DataFrame, region_codes: DataFrame) -> DataFrame:
        few runs touching a bucket border (at most two per bucket, so at most
        131,072 rows) are merged across buckets.
     """
-    ranges = usable_ranges(ip_ranges, region_codes).withColumn("width", F.col("hi") - F.col("lo"))
+    # The ranges and the runs feed several branches each, so both are computed once.
+    ranges = stored(usable_ranges(ip_ranges, region_codes).withColumn("width", F.col("hi") - F.col("lo")), "ip-ranges")
     blocks = cidr_blocks(ranges, "width", "region")
     lengths = blocks.select("len").distinct()  # at most 33 rows
     segments = _elementary_segments(ranges)
@@ -144,6 +146,7 @@ def build_ip_dim(ip_ranges: DataFrame, region_codes: DataFrame) -> DataFrame:
     local_runs = in_bucket.groupBy("b", "_run").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.first("region").alias("region")
     )
+    local_runs = stored(local_runs, "ip-runs")
     bucket_start = F.shiftleft(F.col("b"), BUCKET_BITS)
     touches_edge = (F.col("lo") == bucket_start) | (F.col("hi") == bucket_start + F.lit(_BUCKET_SPAN - 1))
     interior = local_runs.where(~touches_edge).select("lo", "hi", "region")

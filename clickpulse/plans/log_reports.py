@@ -89,8 +89,8 @@ def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``time`` points at truncated or re-formatted lines.  Arrival time is used
     because a rejected line may have no readable log time.
     """
-    parsed = parsed_lines(spark, tables_dir).where(F.col("reason").isin(*access_log.REJECT_REASONS))
-    unique = access_log.dedupe_lines(parsed.select("line_id", "received_at", "reason"))
+    rejected = F.col("reason").isin(*access_log.REJECT_REASONS)
+    unique = access_log.dedupe_lines(access_log.pick(parsed_lines(spark, tables_dir), rejected, "line_id", "received_at", "reason"))
     return (
         unique.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("date"), "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -109,8 +109,8 @@ def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     Copies are removed after parsing, on the narrow page-view projection, so
     the shuffle never carries the raw (possibly very long) line text.
     """
-    parsed = parsed_lines(spark, tables_dir)
-    kept = parsed.where(F.col("reason").isNull()).select("line_id", "received_at", *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"])
+    columns = ("line_id", "received_at", *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"])
+    kept = access_log.pick(parsed_lines(spark, tables_dir), F.col("reason").isNull(), *columns)
     unique = access_log.dedupe_lines(kept)
     located = geo.geolocate(unique, ip_lookup(spark, tables_dir), "ip", "region")
     return located.select("line_id", "received_at", *access_log.PAGE_VIEW_COLUMNS)
@@ -122,10 +122,10 @@ def cleaning_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``kind`` is ``page_view`` or ``rejected``; the raw ``line`` is kept only for
     rejected lines, so the de-duplication shuffle stays narrow for the rest.
     """
-    parsed = parsed_lines(spark, tables_dir)
-    usable = parsed.where(F.col("reason").isNull() | F.col("reason").isin(*access_log.REJECT_REASONS))
     is_view = F.col("reason").isNull()
-    narrow = usable.select(
+    narrow = access_log.pick(
+        parsed_lines(spark, tables_dir),
+        is_view | F.col("reason").isin(*access_log.REJECT_REASONS),
         "line_id",
         *[c for c in access_log.PAGE_VIEW_COLUMNS if c != "region"],
         F.when(~is_view, F.col("line")).alias("line"),

@@ -215,3 +215,10 @@ def test_rejected_reason_counts_match_rowwise(spark, tables):
             expected[key] = expected.get(key, 0) + 1
     got = {(r["date"], r["reason"]): r["lines"] for r in lr.rejected_reason_counts(spark, tables).collect()}
     assert got == expected
+
+
+def test_lines_are_parsed_once(spark, small_dir):
+    """The token split stands in one projection only, and copies are removed without sorting."""
+    for job in (lr.rejected_log_lines, lr.cleaning_outcomes, lr.clean_page_views):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert sum("split(line" in step for step in plan.splitlines()) == 1 and "Sort " not in plan
