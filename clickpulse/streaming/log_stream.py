@@ -15,10 +15,8 @@ and is found among the ids of that hour, however late it comes.  No state is kep
 elsewhere.  A batch that is replayed after a failure writes its own folders anew and
 reads only what earlier batches left, so it counts nothing twice.
 
-Counters are published in generations of ``GENERATION`` batches.  A generation starts
-with a table of all totals and goes on with the totals that each batch changed.
-Batches and readers need the newest generation only, so neither gets slower as the
-stream gets older.
+Counters are published in generations of batches, so neither batches nor readers get
+slower as the stream gets older.
 """
 
 from __future__ import annotations
@@ -31,11 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import access_log
 from clickpulse.operators.geo import AddressLookup, geolocate
-from clickpulse.sources.folders import exists, finished, read_folders
+from clickpulse.sources.folders import exists, read_folders
 from clickpulse.sources.schemas import PAGE_VIEWS
+from clickpulse.streaming.generations import Generations, replace_partitions, seen_before
 
 INTERVAL = "2 seconds"
-GENERATION = 100
 
 # Metrics of the published counters; a counter table shows the newest interval as the latest.
 VIDEO, REGION, TOTAL, INTERVAL_METRIC, LATEST, OUTCOME = "video", "region", "total", "interval", "latest", "outcome"
@@ -74,28 +72,15 @@ class LogTables:
 
         Totals only grow and are published whole, so the largest is the current one.
         """
-        return self._generation(self.newest_generation()).groupBy("metric", "key").agg(F.max("value").alias("value"))
-
-    def newest_generation(self) -> int:
-        """Found by doubling and halving, as every generation up to the newest has a folder."""
-        started = lambda number: exists(self.spark, f"{self.root}/counters/generation={number}/batch_id=-1/_SUCCESS")
-        low, high = 0, 1
-        while started(high):
-            low, high = high, 2 * high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if started(middle) else (low, middle)
-        return low
+        return _largest(self.counters().current())
+
+    def counters(self) -> Generations:
+        return Generations(self.spark, f"{self.root}/counters", COUNTERS)
 
     def _all(self, name: str, schema: str) -> DataFrame:
         path = f"{self.root}/{name}"
         return read_folders(self.spark, schema, [path] if exists(self.spark, path) else [], path)
 
-    def _generation(self, number: int, before: int | None = None) -> DataFrame:
-        root = f"{self.root}/counters/generation={number}"
-        rows = read_folders(self.spark, COUNTERS, finished(self.spark, f"{root}/batch_id=*"), root)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
-
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Parse records once: ids, arrival hour, page-view fields, ``outcome``, and ``line`` and ``reason`` where rejected.
@@ -139,52 +124,48 @@ def counter_rows(rows: DataFrame, interval: str = INTERVAL) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, root: str, ip_dim: AddressLookup, interval: str = INTERVAL) -> None:
     """Clean one micro-batch and add it to the tables below ``root``."""
-    spark, tables = batch.sparkSession, LogTables(batch.sparkSession, root)
+    spark = batch.sparkSession
     rows = parsed = clean_records(batch).persist()
     if "msg_offset" in batch.columns and exists(spark, f"{root}/seen"):
         hours = [r["hour"] for r in parsed.select("hour").distinct().collect()]  # one row for each hour of arrival
-        folders = [path for path in (f"{root}/seen/hour={hour}" for hour in hours) if exists(spark, path)]
-        seen = read_folders(spark, SEEN, folders, f"{root}/seen").where(F.col("batch_id") < batch_id)
-        rows = rows.join(seen.drop("batch_id"), ["hour", "msg_partition", "msg_offset"], "left_anti")
+        rows = rows.join(seen_before(spark, f"{root}/seen", SEEN, hours, batch_id), ["hour", "msg_partition", "msg_offset"], "left_anti")
     rows = geolocate(rows, ip_dim, "ip", "region").persist()
     try:
         own = F.lit(batch_id).cast("long").alias("batch_id")
         by_day = rows.where(F.col("outcome") == PAGE_VIEW).select(*access_log.PAGE_VIEW_COLUMNS, own)
-        _replace(by_day.hint("rebalance", F.col("day")), f"{root}/page_views", "day", "batch_id")
+        replace_partitions(by_day, f"{root}/page_views", "day", "batch_id")
         rejects = rows.where(F.col("outcome") == REJECTED).select("msg_partition", "msg_offset", "received_at", "line", "reason")
         rejects.write.mode("overwrite").parquet(f"{root}/rejected_lines/batch_id={batch_id}")
 
         added = counter_rows(rows, interval).groupBy("metric", "key").agg(F.count("*").alias("value")).persist()
         starts = added.where(F.col("metric") == INTERVAL_METRIC).select(F.timestamp_micros(F.col("key").cast("long")).alias("window_start"), F.col("value").alias("clicks"))
         starts.write.mode("overwrite").parquet(f"{root}/intervals/batch_id={batch_id}")
-        _publish(tables, added, batch_id)
+        _publish(LogTables(spark, root).counters(), added, batch_id)
         added.unpersist()
         if "msg_offset" in batch.columns:
             ids = rows.select("msg_partition", "msg_offset", "hour", own)
-            _replace(ids.hint("rebalance", F.col("hour")), f"{root}/seen", "hour", "batch_id")
+            replace_partitions(ids, f"{root}/seen", "hour", "batch_id")
     finally:
         rows.unpersist()
         parsed.unpersist()
 
 
-def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write ``rows`` by partition; a replayed batch replaces its own partitions and no others."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
-
-
-def _publish(tables: LogTables, added: DataFrame, batch_id: int) -> None:
-    """Publish the new totals of all counters in ``added``; the first batch of a generation publishes all totals before."""
-    number = batch_id // GENERATION
-    root = f"{tables.root}/counters/generation={number}"
-    if number and not exists(tables.spark, f"{root}/batch_id=-1/_SUCCESS"):
-        totals = tables._generation(number - 1).groupBy("metric", "key").agg(F.max("value").alias("value")).persist()
-        is_interval = F.col("metric") == INTERVAL_METRIC
-        newest = totals.where(is_interval).agg(F.max(F.col("key").cast("long")).cast("string")).first()[0]
-        totals.where(~is_interval | (F.col("key") == newest)).write.mode("overwrite").parquet(f"{root}/batch_id=-1")
-        totals.unpersist()
-    before = tables._generation(number, before=batch_id).groupBy("metric", "key").agg(F.max("value").alias("before"))
-    changed = added.join(before, ["metric", "key"], "left").select("metric", "key", (F.col("value") + F.coalesce("before", F.lit(0))).alias("value"))
-    changed.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def _largest(counters: DataFrame) -> DataFrame:
+    return counters.groupBy("metric", "key").agg(F.max("value").alias("value"))
+
+
+def _merged(counters: DataFrame) -> DataFrame:
+    """The current total of each counter, of intervals only the newest."""
+    totals, is_interval = _largest(counters), F.col("metric") == INTERVAL_METRIC
+    newest = totals.where(is_interval).agg(F.max(F.col("key").cast("long")).cast("string")).first()[0]
+    return totals.where(~is_interval | (F.col("key") == newest))
+
+
+def _publish(counters: Generations, added: DataFrame, batch_id: int) -> None:
+    """Publish the new totals of all counters in ``added``."""
+    before = _largest(counters.before(batch_id, _merged)).withColumnRenamed("value", "before")
+    total = (F.col("value") + F.coalesce("before", F.lit(0))).alias("value")
+    counters.publish(added.join(before, ["metric", "key"], "left").select("metric", "key", total), batch_id)
 
 
 def start_log_stream(records: DataFrame, ip_dim: AddressLookup, root: str, checkpoint_dir: str, trigger: dict | None = None, interval: str = INTERVAL) -> StreamingQuery:

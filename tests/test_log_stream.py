@@ -16,7 +16,7 @@ from clickpulse.plans import log_reports as lr
 from clickpulse.plans import log_stream_reports as ls
 from clickpulse.sources.schemas import ACCESS_LINES
 from clickpulse.sources.streams import file_lines, file_table_stream
-from clickpulse.streaming import log_stream
+from clickpulse.streaming import generations, log_stream
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +63,12 @@ def _check(spark, tables, odd_dir):
 
 def test_restarts_late_lines_and_generations(spark, odd_dir, arrivals, tmp_path, monkeypatch):
     """Two batches a generation, a restart for each file: the last brings lines that are days late and copies as old."""
-    monkeypatch.setattr(log_stream, "GENERATION", 2)
+    monkeypatch.setattr(generations, "SIZE", 2)
     (tmp_path / "source").mkdir()
     for number, path in enumerate(arrivals):
         os.link(path, tmp_path / "source" / f"{number}.parquet")
         tables = ls.consume(_as_records(file_table_stream(spark, str(tmp_path / "source"), ACCESS_LINES)), lr.ip_lookup(spark, odd_dir), str(tmp_path / "out"))
-    assert tables.newest_generation() == 2
+    assert tables.counters().newest() == 2
     _check(spark, tables, odd_dir)
     # A generation starts with all totals, but with the newest interval alone.
     assert spark.read.parquet(f"{tmp_path}/out/counters/generation=2/batch_id=-1").where("metric = 'interval'").count() == 1
