@@ -6,10 +6,12 @@ The ``*_SQL`` constants state the same reports in plain SQL; the tests compare b
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import affinity, propensity, sessions
+from clickpulse.operators import affinity, propensity, recommend, sessions
 from clickpulse.operators.behavior import STUDY_LAST, select_behavior
 from clickpulse.plans.behavior_reports import period_events
 
@@ -41,6 +43,11 @@ def purchase_propensity_quality(spark: SparkSession, tables_dir: str) -> DataFra
     return scores.agg(F.count("*").alias("users"), F.count_if("bought").alias("buyers")).select("*", ordered)
 
 
+def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten items for every user on the day after the study period."""
+    return recommend.recommend_items(period_events(spark, tables_dir), STUDY_LAST + dt.timedelta(days=1))
+
+
 PERIOD_SQL = """period AS (
   SELECT *, to_timestamp(ts)::TIMESTAMP AS t FROM behavior_events
   WHERE ts >= epoch(TIMESTAMP '2026-03-07') AND ts < epoch(TIMESTAMP '2026-03-16'))"""

@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_rows, duck, rows_of
 from pyspark.sql import functions as F
 
-from clickpulse.operators import affinity, behavior, propensity, sessions
+from clickpulse.operators import affinity, behavior, propensity, recommend, sessions
 from clickpulse.plans import log_reports as lr
 from clickpulse.plans import shopper_reports as sr
 
@@ -93,3 +93,22 @@ def test_propensity_without_examples(spark):
     none = events(spark, [])
     assert propensity.purchase_propensity(none, behavior.STUDY_LAST).collect() == []
     assert [tuple(r) for r in propensity.purchase_propensity(events(spark, [(1, 1, "pv", 0)]), dt.date(2026, 3, 9)).collect()] == [(1, 0.0, False)]
+
+
+def test_recommendations_beat_the_most_popular_items(spark, small_dir):
+    """On a held-out day, more of the ten items are turned to than of the ten most popular ones."""
+    day, period = behavior.STUDY_LAST, sr.period_events(spark, f"{small_dir}/../sf0.1").persist()
+    turned_to = period.where(F.col("date") == F.lit(day)).select("user_id", "item_id").distinct()
+    earlier = period.where(F.col("date") < F.lit(day))
+    got = recommend.recommend_items(earlier, day).persist()
+    users = earlier.select("user_id").distinct()
+    assert got.select("user_id", "item_id").distinct().count() == got.count() == 10 * users.count()
+    top = earlier.where("item_id IS NOT NULL").groupBy("item_id").agg(F.count_distinct("user_id").alias("n")).orderBy(F.desc("n")).limit(10)
+    popular_hits = turned_to.join(users, "user_id").join(F.broadcast(top), "item_id").count()
+    assert got.join(turned_to, ["user_id", "item_id"]).count() > 1.05 * popular_hits
+
+
+def test_recommendations_without_examples(spark):
+    assert recommend.recommend_items(events(spark, []), dt.date(2026, 3, 10)).collect() == []
+    got = recommend.recommend_items(events(spark, [(1, 5, "pv", 0), (2, 5, "pv", 1), (2, 6, "PV", 2), (3, None, "pv", 3)]), dt.date(2026, 3, 9))
+    assert sorted((r["user_id"], r["rank"], r["item_id"]) for r in got.collect()) == [(u, k, i) for u in (1, 2, 3) for k, i in ((1, 5), (2, 6))]
