@@ -9,7 +9,7 @@ document) goes.  Repeats are found with suffix trees that are built in parts:
    occurs twice can repeat.  That leaves about one suffix in seven, and of these
    the repeated ones.
 2. The suffixes at these anchors are dealt out by their first words and sorted
-   in memory-sized groups.  The common prefixes of neighbours are the inner nodes
+   in groups; all suffixes with the same first words are in one.  The common prefixes of neighbours are the inner nodes
    of a suffix tree; a second order, by the words before the anchor, extends
    the nodes to the left.  Each node that is deep enough on both sides together
    holds the copies of one window, and all but the earliest are repeats.
