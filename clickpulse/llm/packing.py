@@ -15,8 +15,7 @@ empty result.  Other columns don't matter.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -160,54 +159,99 @@ def best_fit(lengths: list[int], limit: int) -> list[list[int]]:
     return sequences
 
 
-def _exchange(full: list[int], donor: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]] | None:
-    """What to take from ``donor`` and give back from ``full`` so that ``full`` gains the most within ``room``."""
-    offers = sorted(donor, key=lengths.__getitem__)
-    sizes = [lengths[i] for i in offers]
-    best, found = 0, None
+class Shelf:
+    """Which sequences offer how many tokens: for each size, the sequences that hold such a part."""
 
-    def offer(given: int, most: int, back: list[int], also: list[int]) -> None:
-        nonlocal best, found
-        at = bisect_right(sizes, most) - 1
-        while at >= 0 and offers[at] in also:
-            at -= 1
-        if at >= 0 and (gain := sizes[at] - given) > best and gain <= room:
-            best, found = gain, ([offers[at], *also], back)
+    def __init__(self, limit: int):
+        self.by_size: list[set[int]] = [set() for _ in range(limit + 1)]
+        self.sizes = 0  # bit n is set if some sequence offers n tokens
 
-    offer(0, room, [], [])
-    for i in full:
-        if best == room:
-            break
-        offer(lengths[i], lengths[i] + room, [i], [])
-        for j in donor:  # two for one
-            if lengths[j] < lengths[i] + room:
-                offer(lengths[i] - lengths[j], lengths[i] + room - lengths[j], [i], [j])
-    return found
+    def add(self, sizes: Iterable[int], sequence: int) -> None:
+        for size in sizes:
+            self.by_size[size].add(sequence)
+            self.sizes |= 1 << size
+
+    def drop(self, sizes: Iterable[int], sequence: int) -> None:
+        for size in sizes:
+            self.by_size[size].discard(sequence)
+            if not self.by_size[size]:
+                self.sizes &= ~(1 << size)
+
+    def largest_first(self, least: int, most: int) -> Iterator[int]:
+        found = (self.sizes >> least) & ((1 << max(most - least + 1, 0)) - 1)
+        while found:
+            size = found.bit_length() - 1
+            yield least + size
+            found ^= 1 << size
+
+
+def _parts(sequence: list[int], lengths: list[int]) -> tuple[dict[int, tuple[int, ...]], dict[int, tuple[int, ...]]]:
+    """The pieces and the pairs of pieces of a sequence, one for each size."""
+    places: dict[int, list[int]] = {}
+    for i in sequence:
+        places.setdefault(lengths[i], []).append(i)
+    pairs = {2 * size: tuple(own[:2]) for size, own in places.items() if len(own) > 1}
+    pairs |= {a + b: (places[a][0], places[b][0]) for a, b in combinations(places, 2)}
+    return {size: (own[0],) for size, own in places.items()}, pairs
 
 
 def improve(sequences: list[list[int]], lengths: list[int], limit: int) -> list[list[int]]:
-    """Exchange pieces between sequences with room until the fewest are left or no exchange raises the squared fill."""
-    fill = lambda sequence: sum(lengths[i] for i in sequence)
-    fewest = -(-sum(lengths) // limit)
-    done = [s for s in sequences if fill(s) == limit]
-    under = sorted((s for s in sequences if fill(s) < limit), key=fill, reverse=True)
-    stuck: list[list[int]] = []
-    while under and len(done) + len(under) + len(stuck) > fewest:
-        donor = under.pop()
-        moved = True
-        while donor and moved:
-            moved = False
-            for target in under:
-                room = limit - fill(target)
-                if donor and room and (exchange := _exchange(target, donor, lengths, room)):
-                    taken, back = exchange
-                    target[:] = [i for i in target if i not in back] + taken
-                    donor[:] = [i for i in donor if i not in taken] + back
-                    moved = True
-        if donor:
-            stuck.append(donor)
-        under.sort(key=fill, reverse=True)
-    return done + under + stuck
+    """Exchange pieces between sequences with room until the fewest are left or no exchange raises the squared fill.
+
+    Each sequence, the fullest first, looks for the exchange that fills it up
+    most: a piece of another sequence moves in, or one piece goes either way, or
+    two go one way and one the other.
+    """
+    held = [list(sequence) for sequence in sequences]
+    fills = [sum(lengths[i] for i in sequence) for sequence in held]
+    fewest, number = -(-sum(fills) // limit), len(held)
+    shelves = Shelf(limit), Shelf(limit)  # pieces, pairs
+    under: dict[int, tuple[dict[int, tuple[int, ...]], ...]] = {}
+
+    def enter(sequence: int) -> None:
+        if 0 < fills[sequence] < limit:
+            under[sequence] = _parts(held[sequence], lengths)
+            for shelf, parts in zip(shelves, under[sequence]):
+                shelf.add(parts, sequence)
+
+    def leave(sequence: int) -> None:
+        for shelf, parts in zip(shelves, under.pop(sequence)):
+            shelf.drop(parts, sequence)
+
+    def exchange(target: int) -> tuple[int, int, tuple[int, ...], tuple[int, ...]] | None:
+        """The most that ``target`` can gain, the other sequence, and what is taken from it and given back."""
+        room, best, found = limit - fills[target], 0, None
+        pieces, pairs = under[target]
+        for given, back in [(0, ()), *pieces.items(), *pairs.items()]:
+            if len(back) == len(held[target]):  # the same as moving the other sequence's rest here
+                continue
+            for kind in (0, 1) if len(back) == 1 else (0,):
+                for size in shelves[kind].largest_first(given + best + 1, min(given + room, limit)):
+                    other = min((s for s in shelves[kind].by_size[size] if s != target), key=fills.__getitem__, default=None)
+                    if other is not None and fills[other] < fills[target] + size - given:
+                        best, found = size - given, (other, under[other][kind][size], back)
+                        break
+        return found and (best, *found)
+
+    for sequence in range(len(held)):
+        enter(sequence)
+    changed = True
+    while changed and number > fewest:
+        changed = False
+        for target in sorted(under, key=fills.__getitem__, reverse=True):
+            while number > fewest and target in under and (found := exchange(target)):
+                gain, other, taken, back = found
+                leave(target)
+                leave(other)
+                held[target] = [i for i in held[target] if i not in back] + list(taken)
+                held[other] = [i for i in held[other] if i not in taken] + list(back)
+                fills[target] += gain
+                fills[other] -= gain
+                number -= not held[other]
+                enter(target)
+                enter(other)
+                changed = True
+    return [sequence for sequence in held if sequence]
 
 
 def pack(table: DataFrame, limit: int = 4096) -> DataFrame:
