@@ -9,7 +9,9 @@ document) goes.  Repeats are found with suffix trees that are built in parts:
    occurs twice can repeat.  That leaves about one suffix in seven, and of these
    the repeated ones.
 2. The suffixes at these anchors are dealt out by their first words and sorted
-   in groups; all suffixes with the same first words are in one.  The common prefixes of neighbours are the inner nodes
+   in groups.  Where too many share their first words, the prefix is lengthened to
+   the whole window, for each window around the anchor on its own, so a stock
+   phrase doesn't gather its documents in one task.  The common prefixes of neighbours are the inner nodes
    of a suffix tree; a second order, by the words before the anchor, extends
    the nodes to the left.  Each node that is deep enough on both sides together
    holds the copies of one window, and all but the earliest are repeats.
@@ -39,8 +41,12 @@ from clickpulse.llm.words import gram_hashes, mixed, slices, split_words, word_h
 
 #: Words of an anchor: the prefix by which suffixes are dealt out.
 ANCHOR = 8
-#: Suffixes that are sorted at once, unless one prefix has more.
+#: Suffixes that are sorted at once.
 GROUP_SUFFIXES = 100_000
+#: Suffixes with the same anchor beyond which they are dealt out by whole windows.
+COMMON_ANCHOR = 10_000
+#: Common anchors, of 8 bytes each, that are sent to every task; more are joined by shuffling.
+BROADCAST_ANCHORS = 1_000_000
 
 
 @dataclass
@@ -80,8 +86,8 @@ def _first_of_each(keys: np.ndarray) -> np.ndarray:
     return first[inverse]
 
 
-def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, places``: the anchors of each document that occur more than once in the corpus."""
+def _repeated_anchors(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, places``: the anchors of each document that occur more than once in the corpus; and ``gram`` of the common ones."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,19 +95,21 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                 found = anchors(part["text"], length)
                 ids, place = part["doc_id"].to_numpy(zero_copy_only=False), found.at - found.first[found.rows]
                 _, first, inverse, times = np.unique(found.grams, return_index=True, return_inverse=True, return_counts=True)
-                known = times[inverse] > 1
+                known, asks = times[inverse] > 1, first[inverse] == np.arange(len(inverse))
                 # One row asks for the anchor elsewhere; its copies here are known to repeat and go anywhere.
                 spread = mixed(found.grams + place.astype(np.uint64) + ids[found.rows].astype(np.uint64) * np.uint64(31))
-                grams = np.where(known & (first[inverse] != np.arange(len(known))), spread, found.grams)
+                grams = np.where(asks, found.grams, spread)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams.view(np.int64)), pa.array(ids[found.rows]), pa.array(place.astype(np.int32)), pa.array(known)],
-                    ["gram", "doc_id", "place", "known"],
+                    [pa.array(grams.view(np.int64)), pa.array(ids[found.rows]), pa.array(place.astype(np.int32)), pa.array(known), pa.array(np.where(asks, times[inverse], 0))],
+                    ["gram", "doc_id", "place", "known", "copies"],
                 )
 
-    found = docs.mapInArrow(emit, "gram long, doc_id long, place int, known boolean")
-    times = F.count(F.lit(1)).over(Window.partitionBy("gram"))
-    repeated = found.withColumn("times", times).where("known OR times > 1")
-    return repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    found = docs.mapInArrow(emit, "gram long, doc_id long, place int, known boolean, copies long")
+    same = Window.partitionBy("gram")
+    counted = found.withColumns({"times": F.count(F.lit(1)).over(same), "copies": F.sum("copies").over(same)}).where("known OR times > 1")
+    repeated = stored(counted.select("doc_id", "place", F.when(F.col("copies") > COMMON_ANCHOR, F.col("gram")).alias("common")), "repeated-anchors")
+    common = repeated.where("common IS NOT NULL").select(F.col("common").alias("gram")).distinct()
+    return repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places")), common
 
 
 def _suffixes(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
@@ -150,6 +158,47 @@ def _suffixes(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
     return docs.join(repeated, "doc_id").mapInArrow(emit, "gram long, doc_id long, start int, windows int, lead int, before binary, after binary")
 
 
+def _by_window(suffixes: DataFrame, common: DataFrame, length: int) -> DataFrame:
+    """``suffixes`` with one row for each window, keyed by all its words, in place of those at ``common`` anchors.
+
+    Of equal windows that one task sees, all but the earliest are settled here.
+    """
+    number = common.count()
+    if not number:
+        return suffixes
+    reach = length - ANCHOR
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = pc.and_(batch["common"].is_valid(), batch["before"].is_valid())
+            yield batch.filter(pc.invert(common)).drop_columns(["common"])
+            part = batch.filter(common)
+            if not part.num_rows:
+                continue
+            windows, lead = (part[name].to_numpy().astype(np.int64) for name in ("windows", "lead"))
+            of = np.repeat(np.arange(part.num_rows), windows)
+            step = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+            ids, start, ahead = part["doc_id"].to_numpy()[of], part["start"].to_numpy()[of] + step, lead[of] - step
+            before, after = (np.frombuffer(b"".join(part[name].to_pylist()), "<u4").reshape(part.num_rows, -1) for name in ("before", "after"))
+            words = np.lib.stride_tricks.sliding_window_view(np.hstack([before[:, ::-1], after]), length, axis=1)[of, reach - ahead]
+            keys = mixed((words * _odd_powers(length)).sum(axis=1, dtype=np.uint64) + ahead.astype(np.uint64))
+            order = np.lexsort((start, ids))
+            earliest = order[_first_of_each(keys[order])]
+            settled = np.zeros(len(of), bool)
+            settled[order] = (ids[earliest] != ids[order]) | (start[earliest] != start[order])
+            keys = np.where(settled, mixed(keys + ids.astype(np.uint64) * np.uint64(31)), keys)
+            sides = [pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), part[name].take(pa.array(of))) for name in ("before", "after")]
+            ones = np.ones(len(of), np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids)] + [pa.array(x.astype(np.int32)) for x in (start, ones, ahead)] + sides,
+                ["gram", "doc_id", "start", "windows", "lead", "before", "after"],
+            )
+
+    marks = common.withColumn("common", F.lit(True))
+    marked = suffixes.join(F.broadcast(marks) if number <= BROADCAST_ANCHORS else marks, "gram", "left")
+    return marked.mapInArrow(emit, suffixes.schema)
+
+
 _ODD = 0xD1342543DE82EF95
 
 
@@ -237,7 +286,8 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     known = texts.where("doc_id IS NOT NULL")
-    spans = stored(_repeats(_suffixes(known, _repeated_anchors(known, length), length), length), "repeated-passages")
+    repeated, common = _repeated_anchors(known, length)
+    spans = stored(_repeats(_by_window(_suffixes(known, repeated, length), common, length), length), "repeated-passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
