@@ -9,7 +9,7 @@ the quoted referer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions import numbers
@@ -107,8 +107,8 @@ def parse_access_log(
     )
 
 
-def request_errors_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTERNAL_IPS) -> DataFrame:
-    """``day, path, requests, client_errors, server_errors, server_error_share`` of every path without its query.
+def _requests(lines: DataFrame, internal_ips: tuple[str, ...], **more: Column) -> DataFrame:
+    """``day, path`` (without its query), ``status`` (its first digit) and ``more`` of each request.
 
     Counts each ``line_id`` once, if the line has 12 tokens, an outside address, a valid
     time and a status of three digits.
@@ -118,14 +118,36 @@ def request_errors_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTER
     day, _ = log_time(F.concat_ws(" ", token(3), token(4)))
     status = F.when(token(8).rlike(r"^[0-9]{3}\z"), F.substr(token(8), F.lit(1), F.lit(1)))
     usable = (F.size("_tokens") >= MIN_TOKENS) & ~token(0).isin(*internal_ips)
-    fields = lines.select("line_id", tokens.alias("_tokens")).where(usable)
-    fields = fields.select("line_id", day.alias("day"), F.substring_index(token(6), "?", 1).alias("path"), status.alias("status")).distinct()
+    fields = lines.select("line_id", tokens.alias("_tokens"), *[column.alias(name) for name, column in more.items()]).where(usable)
+    fields = fields.select("line_id", day.alias("day"), F.substring_index(token(6), "?", 1).alias("path"), status.alias("status"), *more).distinct()
+    return fields.where(F.col("day").isNotNull() & F.col("status").isNotNull())
+
+
+def request_errors_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTERNAL_IPS) -> DataFrame:
+    """``day, path, requests, client_errors, server_errors, server_error_share`` of every path without its query."""
     requests, server = F.count("*"), F.count_if(F.col("status") == "5")
-    return fields.where(F.col("day").isNotNull() & F.col("status").isNotNull()).groupBy("day", "path").agg(
+    return _requests(lines, internal_ips).groupBy("day", "path").agg(
         requests.alias("requests"), F.count_if(F.col("status") == "4").alias("client_errors"), server.alias("server_errors"), (server / requests).alias("server_error_share")
     )
 
 
+def response_times_daily(lines: DataFrame, internal_ips: tuple[str, ...] = INTERNAL_IPS) -> DataFrame:
+    """``day, path, requests, p50, p95, p99, slowest``: seconds that requests took, for lines that end in such a time.
+
+    A percentile is the smallest time within which that share of the requests was
+    answered.  Requests are counted by time first, so a path with most of the traffic
+    leaves one row for each different time.
+    """
+    last = F.substring_index("line", " ", -1)
+    took = F.when(last.rlike(r"^[0-9]+\.[0-9]{3}\z"), last.cast("double"))
+    times = _requests(lines, internal_ips, took=took).where("took IS NOT NULL").groupBy("day", "path", "took").agg(F.count("*").alias("requests"))
+    of_path = Window.partitionBy("day", "path")
+    up_to = F.sum("requests").over(of_path.orderBy("took"))
+    ranked = times.withColumns({"up_to": up_to, "total": F.sum("requests").over(of_path)})
+    percentile = lambda share: F.min(F.when(F.col("up_to") * 100 >= F.col("total") * share, F.col("took"))).alias(f"p{share}")
+    return ranked.groupBy("day", "path").agg(F.sum("requests").alias("requests"), *map(percentile, (50, 95, 99)), F.max("took").alias("slowest"))
+
+
 PAGE_VIEW_COLUMNS = ("url", "content_type", "content_id", "bytes", "ip", "region", "time", "day")
 
 

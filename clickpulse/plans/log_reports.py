@@ -103,6 +103,11 @@ def request_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_log.request_errors_daily(read_table(spark, tables_dir, "access_lines"))
 
 
+def response_times_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and worst response times of every request path on each day."""
+    return access_log.response_times_daily(read_table(spark, tables_dir, "access_lines"))
+
+
 def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, geolocated page views of the raw log, one per distinct kept ``line_id`` (not written).
 
@@ -252,17 +257,28 @@ REGION_DAILY_VIEWS_SQL = """
 SELECT day, region, count(*) AS views, CAST(sum(bytes) AS BIGINT) AS bytes FROM page_views GROUP BY day, region
 """
 
-REQUEST_ERRORS_DAILY_SQL = r"""
+REQUESTS_SQL = r"""
 WITH t AS (SELECT string_split(line, ' ') AS t FROM (SELECT DISTINCT line_id, line FROM access_lines)),
-f AS (SELECT t[1] AS ip, t[4] || ' ' || t[5] AS stamp, string_split(t[7], '?')[1] AS path, t[9] AS status FROM t WHERE len(t) >= 12),
+f AS (SELECT t[1] AS ip, t[4] || ' ' || t[5] AS stamp, string_split(t[7], '?')[1] AS path, t[9] AS status, t[-1] AS took FROM t WHERE len(t) >= 12),
 d AS (SELECT *, try_strptime(substr(stamp, 2, 20), '%d/%b/%Y:%H:%M:%S')::DATE AS day FROM f
       WHERE ip <> '10.100.0.1' AND regexp_full_match(status, '[0-9]{3}')
         AND regexp_full_match(stamp, '\[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}(:[0-9]{2}){3} [+-][0-9]{4}\]'))
+"""
+
+REQUEST_ERRORS_DAILY_SQL = REQUESTS_SQL + """
 SELECT day, path, count(*) AS requests, count(*) FILTER (WHERE status[1] = '4') AS client_errors,
        count(*) FILTER (WHERE status[1] = '5') AS server_errors, server_errors / requests AS server_error_share
 FROM d WHERE day IS NOT NULL GROUP BY day, path
 """
 
+RESPONSE_TIMES_DAILY_SQL = REQUESTS_SQL + r"""
+, s AS (SELECT day, path, CAST(took AS DOUBLE) AS s FROM d WHERE day IS NOT NULL AND regexp_full_match(took, '[0-9]+\.[0-9]{3}')),
+r AS (SELECT *, 100 * row_number() OVER (PARTITION BY day, path ORDER BY s) AS place, count(*) OVER (PARTITION BY day, path) AS n FROM s)
+SELECT day, path, count(*) AS requests, min(s) FILTER (WHERE place >= 50 * n) AS p50, min(s) FILTER (WHERE place >= 95 * n) AS p95,
+       min(s) FILTER (WHERE place >= 99 * n) AS p99, max(s) AS slowest
+FROM r GROUP BY day, path
+"""
+
 # Referer classification in SQL over ``access_lines``, written from the rules
 # (prefix anywhere, quotes deleted, trailing slashes stripped, split on '/').
 CLASSIFY_REFERERS_SQL = r"""

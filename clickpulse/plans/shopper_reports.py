@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import affinity, propensity, recommend, sessions
+from clickpulse.operators import affinity, profiles, propensity, recommend, sessions
 from clickpulse.operators.behavior import STUDY_LAST, select_behavior
-from clickpulse.plans.behavior_reports import period_events
+from clickpulse.plans.behavior_reports import RF_SEGMENTS_SQL, period_events
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.user_sessions(period_events(spark, tables_dir))
 
 
+def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's activity, favourite category, usual hour and segment."""
+    return profiles.user_profiles(period_events(spark, tables_dir))
+
+
 def view_to_purchase_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long users took from first viewing an item to first buying it."""
     return sessions.view_to_purchase_times(period_events(spark, tables_dir))
@@ -52,6 +57,21 @@ PERIOD_SQL = """period AS (
   SELECT *, to_timestamp(ts)::TIMESTAMP AS t FROM behavior_events
   WHERE ts >= epoch(TIMESTAMP '2026-03-07') AND ts < epoch(TIMESTAMP '2026-03-16'))"""
 
+USER_PROFILES_SQL = f"""
+WITH {PERIOD_SQL},
+c AS (SELECT user_id, category_id, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category_id) AS place
+      FROM period WHERE category_id IS NOT NULL GROUP BY user_id, category_id),
+h AS (SELECT user_id, hour, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, hour) AS place
+      FROM (SELECT user_id, strftime(t, '%H') AS hour FROM period) GROUP BY user_id, hour),
+a AS (SELECT user_id, min(t)::DATE AS first_day, max(t)::DATE AS last_day, count(DISTINCT t::DATE) AS active_days,
+             count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'cart') AS cart,
+             count(*) FILTER (WHERE behavior = 'fav') AS fav, count(*) FILTER (WHERE behavior = 'buy') AS buy
+      FROM period GROUP BY user_id)
+SELECT a.*, c.category_id AS top_category, h.hour AS top_hour, s.user_class
+FROM a LEFT JOIN c ON c.user_id = a.user_id AND c.place = 1 LEFT JOIN h ON h.user_id = a.user_id AND h.place = 1
+LEFT JOIN ({RF_SEGMENTS_SQL}) s ON s.user_id = a.user_id
+"""
+
 USER_SESSIONS_SQL = f"""
 WITH {PERIOD_SQL},
 p AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM period),

@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_rows, duck, rows_of
 from pyspark.sql import functions as F
 
-from clickpulse.operators import affinity, behavior, propensity, recommend, sessions
+from clickpulse.operators import access_log, affinity, behavior, profiles, propensity, recommend, sessions
 from clickpulse.plans import log_reports as lr
 from clickpulse.plans import shopper_reports as sr
 
@@ -22,7 +22,9 @@ START = int(dt.datetime(2026, 3, 8, 23, 50, tzinfo=dt.timezone.utc).timestamp())
     (sr.user_sessions, sr.USER_SESSIONS_SQL),
     (sr.view_to_purchase_times, sr.VIEW_TO_PURCHASE_TIMES_SQL),
     (sr.items_bought_together, sr.ITEMS_BOUGHT_TOGETHER_SQL),
+    (sr.user_profiles, sr.USER_PROFILES_SQL),
     (lr.request_errors_daily, lr.REQUEST_ERRORS_DAILY_SQL),
+    (lr.response_times_daily, lr.RESPONSE_TIMES_DAILY_SQL),
 ])
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, job, sql, tables, request):
@@ -42,6 +44,22 @@ def test_sessions_end_after_half_an_hour(spark):
     assert sorted(got) == [(1, at(0), at(3598), 4, 2, 1), (1, at(5398), at(5398), 1, 1, 0), (2, at(100), at(100), 1, 0, 0)]
 
 
+def test_response_times_are_times_of_the_log(spark):
+    line = '9.9.9.9 - - [08/Mar/2026:00:00:00 +0800] "GET /a?{0} HTTP/1.1" 500 10 "-" "-" {1}'
+    times = ["0.010", "0.900", "0.020", "0.030", "0.5", "-", "1.0000"]
+    lines = [(f"l{i}", line.format(i, took)) for i, took in enumerate(times)]
+    [row] = access_log.response_times_daily(spark.createDataFrame(lines + lines[:1], "line_id string, line string")).collect()
+    assert tuple(row) == (dt.date(2026, 3, 8), "/a", 4, 0.02, 0.9, 0.9, 0.9)
+
+
+def test_profile_takes_the_lowest_of_equal_categories_and_hours(spark):
+    """START is ten minutes before midnight; the user's rows fall on two days and in three categories, one of them unknown."""
+    rows = [(1, 1, 7, "pv", START), (1, 1, 3, "buy", START + 900), (1, 1, None, "PV", START), (1, 1, None, None, START + 900), (2, 1, None, "cart", START)]
+    got = {r["user_id"]: tuple(r)[1:10] for r in profiles.user_profiles(behavior.load_behavior(spark.createDataFrame(rows, RAW))).collect()}
+    first, last = dt.date(2026, 3, 8), dt.date(2026, 3, 9)
+    assert got == {1: (first, last, 2, 1, 0, 0, 1, 3, "00"), 2: (first, first, 1, 0, 1, 0, 0, None, "23")}
+
+
 def test_first_view_counts_up_to_the_purchase(spark):
     """Viewed before, at the same second, only afterwards, and never."""
     rows = [(1, 1, "pv", 50), (1, 1, "pv", 10), (1, 1, "buy", 70), (1, 1, "buy", 60), (1, 2, "pv", 9), (1, 2, "buy", 9), (1, 3, "pv", 8), (1, 3, "buy", 7), (1, 4, "cart", 1), (1, 4, "buy", 2), (1, None, "buy", 2), (1, 5, "pv", 1)]
