@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.store import stored
 
+#: Copies of one text beyond which its rows are not gathered to learn of their group.
+LARGE_GROUP = 10_000
+#: Large groups, of about 60 bytes each, that are sent to every task; more are joined by shuffling.
+BROADCAST_GROUPS = 1_000_000
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -51,7 +56,10 @@ def _keyed(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    """``doc_id, length, key, sha256`` of each row with its group's ``keep_id, longest, group_size``."""
+    """``doc_id, length, key, sha256`` of each row with its group's ``keep_id, longest, group_size``.
+
+    Rows of large groups stay where they are, and the groups are sent to them.
+    """
     prints = stored(
         rows.select(
             F.col("row.doc_id").alias("doc_id"),
@@ -65,7 +73,12 @@ def _marked(rows: DataFrame) -> DataFrame:
     groups = by_length.groupBy("key").agg(
         F.max_by("first", "length").alias("keep_id"), F.max("length").alias("longest"), F.sum("rows").alias("group_size")
     )
-    return prints.join(groups, "key")
+    groups = stored(groups, "copy-groups")
+    large = groups.where(F.col("group_size") > LARGE_GROUP)
+    if not 0 < large.count() <= BROADCAST_GROUPS:
+        return prints.join(groups, "key")
+    others = prints.join(F.broadcast(large.select("key")), "key", "left_anti")
+    return prints.join(F.broadcast(large), "key").unionByName(others.join(groups.where(F.col("group_size") <= LARGE_GROUP), "key"))
 
 
 def _stays() -> Column:
