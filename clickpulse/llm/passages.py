@@ -96,9 +96,8 @@ def _repeated_anchors(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
                 ids, place = part["doc_id"].to_numpy(zero_copy_only=False), found.at - found.first[found.rows]
                 _, first, inverse, times = np.unique(found.grams, return_index=True, return_inverse=True, return_counts=True)
                 known, asks = times[inverse] > 1, first[inverse] == np.arange(len(inverse))
-                # One row asks for the anchor elsewhere; its copies here are known to repeat and go anywhere.
-                spread = mixed(found.grams + place.astype(np.uint64) + ids[found.rows].astype(np.uint64) * np.uint64(31))
-                grams = np.where(asks, found.grams, spread)
+                # One row asks for the anchor elsewhere; its copies here are known to repeat and go with their document.
+                grams = np.where(asks, found.grams, mixed(ids.astype(np.uint64))[found.rows])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams.view(np.int64)), pa.array(ids[found.rows]), pa.array(place.astype(np.int32)), pa.array(known), pa.array(np.where(asks, times[inverse], 0))],
                     ["gram", "doc_id", "place", "known", "copies"],
@@ -107,9 +106,9 @@ def _repeated_anchors(docs: DataFrame, length: int) -> tuple[DataFrame, DataFram
     found = docs.mapInArrow(emit, "gram long, doc_id long, place int, known boolean, copies long")
     same = Window.partitionBy("gram")
     counted = found.withColumns({"times": F.count(F.lit(1)).over(same), "copies": F.sum("copies").over(same)}).where("known OR times > 1")
-    repeated = stored(counted.select("doc_id", "place", F.when(F.col("copies") > COMMON_ANCHOR, F.col("gram")).alias("common")), "repeated-anchors")
-    common = repeated.where("common IS NOT NULL").select(F.col("common").alias("gram")).distinct()
-    return repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places")), common
+    common = F.collect_set(F.when(F.col("copies") > COMMON_ANCHOR, F.col("gram"))).alias("common")
+    repeated = stored(counted.groupBy("doc_id").agg(F.collect_list("place").alias("places"), common), "repeated-anchors")
+    return repeated.select("doc_id", "places"), repeated.select(F.explode("common").alias("gram")).distinct()
 
 
 def _suffixes(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
@@ -143,7 +142,7 @@ def _suffixes(docs: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
                 earliest = order[_first_of_each(content)]
                 settled = np.zeros(len(at), bool)
                 settled[order] = (ids[earliest] != ids[order]) | (at[earliest] - found.first[rows[earliest]] != at[order] - found.first[rows[order]])
-                grams = np.where(settled, mixed(found.grams[keep] + ids.astype(np.uint64) * np.uint64(31)), found.grams[keep])
+                grams = np.where(settled, mixed(ids.astype(np.uint64)), found.grams[keep])
                 sides = [
                     pa.array([None if s else x.tobytes() for s, x in zip(settled, side)], pa.binary())
                     for side in (around[:, :reach][:, ::-1], around[:, reach:])
@@ -186,7 +185,7 @@ def _by_window(suffixes: DataFrame, common: DataFrame, length: int) -> DataFrame
             earliest = order[_first_of_each(keys[order])]
             settled = np.zeros(len(of), bool)
             settled[order] = (ids[earliest] != ids[order]) | (start[earliest] != start[order])
-            keys = np.where(settled, mixed(keys + ids.astype(np.uint64) * np.uint64(31)), keys)
+            keys = np.where(settled, mixed(ids.astype(np.uint64)), keys)
             sides = [pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), part[name].take(pa.array(of))) for name in ("before", "after")]
             ones = np.ones(len(of), np.int32)
             yield pa.RecordBatch.from_arrays(
