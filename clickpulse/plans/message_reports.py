@@ -134,6 +134,15 @@ WHERE watermark IS NULL OR watermark < window_end
 GROUP BY window_end
 """
 
+ABANDONED_CARTS_SQL = f"""
+WITH {_EVENTS},
+c AS (SELECT *, lead(event_time) OVER (PARTITION BY user_id, item_id ORDER BY event_time, msg_offset) AS following FROM events
+      WHERE behavior IN ('cart', 'buy') AND (watermark IS NULL OR watermark < event_time + INTERVAL 1 hour))
+SELECT msg_offset, user_id, item_id, event_time AS cart_time FROM c
+WHERE behavior = 'cart' AND (following IS NULL OR following >= event_time + INTERVAL 1 hour)
+  AND event_time + INTERVAL 2 hour <= (SELECT max(event_time) FROM events)
+"""
+
 MALFORMED_MSGS_SQL = f"""
 WITH parsed AS ({PARSE_BEHAVIOR_MSGS_SQL})
 SELECT msg_offset, received_at, value FROM parsed WHERE NOT valid
