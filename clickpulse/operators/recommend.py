@@ -16,6 +16,8 @@ from clickpulse.sources.folders import stored
 
 #: Candidates of each user: the latest own items, the most popular ones, and those bought with each purchase.
 OWN_ITEMS, POPULAR_ITEMS, TOGETHER_ITEMS = 30, 30, 5
+#: Users whose popular items are listed by one task, which bounds its rows however many users there are.
+USERS_PER_TASK = 20_000
 SIGNS = [*BEHAVIOR_KINDS, "own", "freshness", "share", "popularity", "own_popularity"]
 
 
@@ -34,16 +36,30 @@ def candidates(events: DataFrame, day: dt.date) -> DataFrame:
 
     latest = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("freshness"), "item_id"))
     own = touched.withColumn("place", latest).where(F.col("place") <= OWN_ITEMS).drop("place").withColumn("own", F.lit(1.0))
-    top = [r["item_id"] for r in popularity.orderBy(F.desc("popularity"), "item_id").limit(POPULAR_ITEMS).collect()]
-    popular = earlier.select("user_id").distinct().select("user_id", F.explode(F.array(*map(F.lit, top)).cast("array<bigint>")).alias("item_id"))
     bought = touched.where(F.col("buy") > 0).select("user_id", "item_id")
     together = items_bought_together(bought, TOGETHER_ITEMS).where(F.col("buyers") > 1)
     together = bought.join(together, "item_id").select("user_id", F.col("other_item_id").alias("item_id"), "share")
 
-    every = own.unionByName(popular, allowMissingColumns=True).unionByName(together, allowMissingColumns=True)
+    every = own.unionByName(together, allowMissingColumns=True)
     signs = [F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in SIGNS if "popularity" not in c]
     # Popularity tells less about an item that the user has already seen.
-    return every.groupBy("user_id", "item_id").agg(*signs).join(popularity, "item_id").withColumn("own_popularity", F.col("own") * F.col("popularity"))
+    every = every.groupBy("user_id", "item_id").agg(*signs).join(popularity, "item_id").withColumn("own_popularity", F.col("own") * F.col("popularity"))
+    every = stored(every, "own-candidates")
+    others = popular_items(earlier, every, popularity)
+    return every.unionByName(others.select("*", *(F.lit(0.0).alias(c) for c in SIGNS if c != "popularity")))
+
+
+def popular_items(events: DataFrame, chosen: DataFrame, popularity: DataFrame) -> DataFrame:
+    """``user_id, item_id, popularity``: for every user of ``events``, the most popular items that ``chosen`` doesn't hold for them."""
+    top = popularity.orderBy(F.desc("popularity"), "item_id").limit(POPULAR_ITEMS).collect()
+    held = chosen.where(F.col("item_id").isin([r["item_id"] for r in top])).select("user_id", "item_id")
+    users = events.select("user_id").distinct().unionByName(held, allowMissingColumns=True)
+    users = stored(users.groupBy("user_id").agg(F.collect_set("item_id").alias("held")), "popular-items-held")
+    items = F.array(*(F.struct(F.lit(r["item_id"]).cast("long").alias("item_id"), F.lit(r["popularity"]).alias("popularity")) for r in top))
+    items = items.cast("array<struct<item_id: bigint, popularity: double>>")
+    # One row a user is little data, which would be left to a single task, but each becomes many rows.
+    users = users.repartition(users.count() // USERS_PER_TASK + 1, "user_id")
+    return users.select("user_id", F.inline(F.filter(items, lambda item: ~F.array_contains("held", item["item_id"]))))
 
 
 def recommend_items(events: DataFrame, day: dt.date, n: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -130,3 +131,19 @@ def test_recommendations_without_examples(spark):
     assert recommend.recommend_items(events(spark, []), dt.date(2026, 3, 10)).collect() == []
     got = recommend.recommend_items(events(spark, [(1, 5, "pv", 0), (2, 5, "pv", 1), (2, 6, "PV", 2), (3, None, "pv", 3)]), dt.date(2026, 3, 9))
     assert sorted((r["user_id"], r["rank"], r["item_id"]) for r in got.collect()) == [(u, k, i) for u in (1, 2, 3) for k, i in ((1, 5), (2, 6))]
+
+
+def test_candidates_of_many_users_are_spread_over_tasks(spark, monkeypatch):
+    """Every user gets own and popular items once each, and no task lists the popular items of most users."""
+    monkeypatch.setattr(recommend, "USERS_PER_TASK", 20)
+    seen = {(user, item) for user in range(400) for item in (user % 40, user % 7)} | {(0, 900), (400, None)}
+    users = Counter(item for _, item in seen if item is not None)
+    top = sorted(users, key=lambda item: (-users[item], item))[:30]
+    got = recommend.candidates(events(spark, [(user, item, "pv", 0) for user, item in seen]), dt.date(2026, 3, 9)).withColumn("task", F.spark_partition_id()).collect()
+    expected = {(user, item): (0.0, 0.0) for user in range(401) for item in top} | {pair: (math.log(2), 1.0) for pair in seen if pair[1] is not None}
+    assert len(got) == len(expected)
+    for r in got:
+        views, own = expected[r["user_id"], r["item_id"]]
+        popularity = math.log(users[r["item_id"]])
+        assert (r["pv"], r["own"], r["popularity"], r["own_popularity"]) == pytest.approx((views, own, popularity, own * popularity))
+    assert max(Counter(r["task"] for r in got if not r["own"]).values()) < 400 * 30 / 4
